@@ -1,0 +1,23 @@
+"""Join helpers.
+
+A side is broadcast only after its size has been measured: dimensions such as the field
+catalog, webhook settings or flow definitions are small by nature, but they are still
+checked, and a side over the bound joins with an ordinary shuffle join instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count reads only up to ``max_rows + 1`` rows, so checking a large side is cheap.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
