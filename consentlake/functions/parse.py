@@ -55,13 +55,13 @@ def parse_date_prefix(c: Column | str) -> Column:
     """The first 10 characters after a Java trim, read as a real YYYY-MM-DD date, else null."""
     t = java_trim(col_or_lit(c))
     head = F.substring(t, 1, 10)
-    return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_strict_date(c: Column | str) -> Column:
     """Exactly YYYY-MM-DD in ASCII digits, untrimmed, as a real Gregorian date, else null."""
     v = col_or_lit(c)
-    return F.when(v.rlike(_ISO_DATE), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(_ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def flag(c: Column | str) -> Column:
