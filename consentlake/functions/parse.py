@@ -26,12 +26,13 @@ def col_or_lit(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_instant(c: Column | str) -> Column:
+def parse_instant(c: Column | str, allow_date: bool = True) -> Column:
     """Parse a wire time to a UTC timestamp.
 
     A trimmed ISO-8601 date-time with 'Z' or a +hh:mm/-hh:mm offset becomes that instant
     (digits past microseconds are dropped); a bare YYYY-MM-DD is midnight UTC; anything
     else, including a time without an offset, a space for 'T' or an impossible date, is null.
+    With ``allow_date=False`` a bare date is null too.
     """
     t = java_trim(col_or_lit(c))
     date_part = F.regexp_extract(t, _ISO_INSTANT, 1)
@@ -45,10 +46,10 @@ def parse_instant(c: Column | str) -> Column:
         F.when(secs == "", F.lit(":00")).otherwise(secs),
         F.when(off == "Z", F.lit("+00:00")).otherwise(off),
     )
-    return (
-        F.when(t.rlike(_ISO_INSTANT), norm.try_cast("timestamp"))
-        .when(t.rlike(_ISO_DATE), F.concat(t, F.lit("T00:00:00+00:00")).try_cast("timestamp"))
-    )
+    instant = F.when(t.rlike(_ISO_INSTANT), norm.try_cast("timestamp"))
+    if not allow_date:
+        return instant
+    return instant.when(t.rlike(_ISO_DATE), F.concat(t, F.lit("T00:00:00+00:00")).try_cast("timestamp"))
 
 
 def parse_date_prefix(c: Column | str) -> Column:
