@@ -25,7 +25,7 @@ VALUE_EVENTS = ("field_updated", "field_deleted", "connection_deleted")
 SNAPSHOT = "snapshot"
 
 
-def _event_key() -> Column:
+def event_key() -> Column:
     """Dedup key: the event id, or the arrival position for events sent without one."""
     return F.coalesce(
         F.concat(F.lit("i"), F.col("id")), F.concat(F.lit("s"), F.col("seq").cast("string"))
@@ -40,7 +40,7 @@ def first_arrivals(changes: DataFrame) -> DataFrame:
     """
     cols = changes.columns
     return (
-        changes.groupBy(_event_key().alias("_k"))
+        changes.groupBy(event_key().alias("_k"))
         .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_r"))
         .select("_r.*")
     )
@@ -52,7 +52,7 @@ def with_replay_flag(changes: DataFrame) -> DataFrame:
     One shuffle on the event key: the window and the copy removal share its partitioning,
     and events without an id form groups of their own instead of one hot null group.
     """
-    keyed = changes.withColumn("_k", _event_key()).withColumn(
+    keyed = changes.withColumn("_k", event_key()).withColumn(
         "_first", F.min("seq").over(Window.partitionBy("_k"))
     )
     return (
@@ -126,12 +126,16 @@ def snapshot_rows(connections: DataFrame) -> DataFrame:
 def value_change_rows(changes: DataFrame) -> DataFrame:
     """First-arrival value events (updates, field deletes, connection deletes) that name a person."""
     picked = changes.where(F.col("event").isin(*VALUE_EVENTS)).select(
-        "seq", "id", "event", "person_user_id", "person_id", "slug", "value", "value_url",
+        "seq", "id", "event", change_person().alias("person_id"), "slug", "value", "value_url",
         "verified_hash", "verified_salt",
     )
+    return value_change_rows_from(picked)
+
+
+def value_change_rows_from(events: DataFrame) -> DataFrame:
+    """Fold-shaped rows from value events that already carry ``person_id``; replays are dropped."""
     return (
-        first_arrivals(picked)
-        .withColumn("person_id", change_person())
+        first_arrivals(events)
         .where(F.col("person_id").isNotNull())
         .select(
             "person_id",
