@@ -55,6 +55,7 @@ def local_session(app: str = "consentlake", cores: str = "*") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
