@@ -157,8 +157,7 @@ def fresh_key() -> Column:
     return _random_bytes_32.asNondeterministic()(F.lit(0))
 
 
-@pandas_udf(StructType([StructField("key", BinaryType()), StructField("k", BinaryType())]))
-def _fresh_wrapped_key(pem: pd.Series) -> pd.DataFrame:
+def _wrap_keys(pem: pd.Series, digest: str) -> pd.DataFrame:
     keys = [os.urandom(KEY_BYTES) for _ in range(len(pem))]
     wrapped: list = [None] * len(pem)
     by_key: dict[bytes, list[int]] = {}
@@ -167,7 +166,7 @@ def _fresh_wrapped_key(pem: pd.Series) -> pd.DataFrame:
             by_key.setdefault(bytes(p), []).append(i)
     for p, idx in by_key.items():
         try:
-            out = rsa_oaep_encrypt_many(p, [keys[i] for i in idx])
+            out = rsa_oaep_encrypt_many(p, [keys[i] for i in idx], digest)
         except ValueError:
             out = [None] * len(idx)
         for i, w in zip(idx, out):
@@ -175,9 +174,26 @@ def _fresh_wrapped_key(pem: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"key": keys, "k": wrapped})
 
 
-def fresh_wrapped_key(public_pem: Column) -> Column:
-    """struct(key, k): a fresh AES key per row and that key wrapped under the row's public key (PEM)."""
-    return _fresh_wrapped_key.asNondeterministic()(public_pem)
+_KEY_PAIR = StructType([StructField("key", BinaryType()), StructField("k", BinaryType())])
+
+
+@pandas_udf(_KEY_PAIR)
+def _fresh_wrapped_key_sha256(pem: pd.Series) -> pd.DataFrame:
+    return _wrap_keys(pem, "sha256")
+
+
+@pandas_udf(_KEY_PAIR)
+def _fresh_wrapped_key_sha1(pem: pd.Series) -> pd.DataFrame:
+    return _wrap_keys(pem, "sha1")
+
+
+def fresh_wrapped_key(public_pem: Column, digest: str = "sha256") -> Column:
+    """struct(key, k): a fresh AES key per row and that key wrapped under the row's public key (PEM).
+
+    OAEP uses SHA-256 for values; account-key envelopes use SHA-1.
+    """
+    fn = _fresh_wrapped_key_sha1 if digest == "sha1" else _fresh_wrapped_key_sha256
+    return fn.asNondeterministic()(public_pem)
 
 
 def b64(c: Column) -> Column:
