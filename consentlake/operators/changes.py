@@ -154,25 +154,23 @@ def value_change_rows_from(events: DataFrame) -> DataFrame:
 def fold_current_values(rows: DataFrame) -> DataFrame:
     """Fold snapshot and change rows into the current value per (person, slug).
 
-    The person's cut is its last ``connection_deleted``. Because the cut is a threshold on
-    ``seq``, the newest row above the cut is the newest row overall when that row lies
-    above the cut, so each (person, slug) is reduced to one candidate first (partial
-    aggregation) and only the reduced rows meet the per-person cut.
+    One aggregation reduces every (person, slot) to its newest row, where a slot is a slug
+    or, for ``connection_deleted`` rows, the person's cut. Because the cut is a threshold on
+    ``seq``, the newest row of a slug survives exactly when it lies above the cut; the cut
+    is then applied with a window over the reduced rows (a few per person), so the feed is
+    scanned and shuffled once.
     """
-    slot_rows = rows.where(F.col("event") != "connection_deleted")
-    winners = slot_rows.groupBy("person_id", "slug").agg(
+    is_cut = F.col("event") == "connection_deleted"
+    reduced = rows.groupBy("person_id", is_cut.alias("_is_cut"), F.when(~is_cut, F.col("slug")).alias("slug")).agg(
         F.max_by(
             F.struct("event", "seq", "value", "value_url", "verified_hash", "verified_salt"),
             F.struct("seq", "ord"),
         ).alias("w")
     )
-    cuts = (
-        rows.where(F.col("event") == "connection_deleted")
-        .groupBy("person_id")
-        .agg(F.max("seq").alias("cut"))
-    )
+    cut = F.max(F.when(F.col("_is_cut"), F.col("w.seq"))).over(Window.partitionBy("person_id"))
     return (
-        winners.join(cuts, on="person_id", how="left")
+        reduced.withColumn("cut", cut)
+        .where(~F.col("_is_cut"))
         .where(F.col("cut").isNull() | (F.col("w.seq") > F.col("cut")))
         .where(F.col("w.event") != "field_deleted")
         .select(
