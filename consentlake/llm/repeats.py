@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from consentlake.llm.tables import Workspace
 from consentlake.llm.text import RangeHash, Words, byte_values, mix, text_slices, utf8
 
-_PLACE = np.uint64(31)  # low bits of an order key that hold the position
 RANGES = "array<struct<from:int,to:int>>"
 
 
@@ -40,7 +40,7 @@ class Windows:
     """
 
     size: int = 50
-    gram: int = 20
+    gram: int = 16
     words: bool = False
     crowded: int = 20_000
 
@@ -51,33 +51,57 @@ class Windows:
 
 
 class Units:
-    """The texts as units: a 64-bit value each, the byte range of each, and the first of each text."""
+    """The texts as units: the byte range of each, the first of each text, and 64-bit values that tell units apart."""
 
     def __init__(self, data: np.ndarray, at: np.ndarray, words: bool):
+        self._data = None if words else data
         if words:
             w = Words(data, at)
             self.values, self.at, self.first, self.last = w.hash, w.at, w.first, w.last
+            self.codes = w.hash.astype(np.uint32)
         else:
-            self.values, self.at = byte_values(data), at
-            self.first = np.arange(len(data))
-            self.last = self.first + 1
+            self.at, self.codes = at, _CODES[data]
 
+    @cached_property
+    def values(self) -> np.ndarray:
+        return byte_values(self._data)
 
-def _gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the `size` values from each position on, by doubling."""
-    power, factor, out, width, done, shift = values, 0xD6E8FEB86659FD93, None, 1, 0, 1
+    @cached_property
+    def first(self) -> np.ndarray:
+        return np.arange(len(self._data))
+
+    @cached_property
+    def last(self) -> np.ndarray:
+        return self.first + 1
+
+    def grams(self, first: np.ndarray, size: int) -> np.ndarray:
+        """64-bit hashes of the `size` units from the given ones on."""
+        out = np.zeros(len(first), np.uint64)
+        for k in range(size):
+            value = self.values[first + k] if self._data is None else byte_values(self._data[first + k])
+            out = out * np.uint64(0xD6E8FEB86659FD93) + value
+        return mix(out)
+
+
+_CODES = byte_values(np.arange(256)).astype(np.uint32)
+
+
+def _ranks(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 32-bit hash of the `size` codes from each position on, by doubling; it decides which gram is the anchor."""
+    power, factor, out, width, done, shift = codes, 0xD665FD93, None, 1, 0, 1
     while True:
         if size & width:
             if out is None:
                 out, done, shift = power, width, factor
             else:
-                n = len(values) - done - width + 1
-                out = out[:n] + np.uint64(shift) * power[done : done + n]
-                done, shift = done + width, shift * factor % 2**64
+                n = len(codes) - done - width + 1
+                out = out[:n] + np.uint32(shift) * power[done : done + n]
+                done, shift = done + width, shift * factor % 2**32
         if 2 * width > size:
-            return mix(out)
-        power = power[:-width] + np.uint64(factor) * power[width:]
-        factor, width = factor * factor % 2**64, 2 * width
+            out = (out ^ (out >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            return out ^ (out >> np.uint32(13))
+        power = power[:-width] + np.uint32(factor) * power[width:]
+        factor, width = factor * factor % 2**32, 2 * width
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -103,17 +127,25 @@ class Stretches:
 
 
 def stretches(units: Units, spec: Windows) -> Stretches:
-    n = np.maximum(np.diff(units.at) - spec.size + 1, 0)
-    if not n.sum():
+    n = units.at[-1] - spec.size + 1
+    if n <= 0:
         return Stretches(*np.zeros((4, 0), np.int64), np.zeros(0, np.uint64))
-    grams = _gram_hashes(units.values, spec.gram)
-    order = (grams >> _PLACE << _PLACE) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (_sliding_min(order, spec.reach) & np.uint64((1 << 31) - 1)).astype(np.int64)
-    text = np.repeat(np.arange(len(n)), n)
-    start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n - units.at[:-1], n)
-    anchor = anchor[start]
-    new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return Stretches(text[new], start[new], np.diff(np.append(new, len(text))), anchor[new], grams[anchor[new]])
+    ranks = _ranks(units.codes, spec.gram)
+    least = _sliding_min(ranks, spec.reach)
+    # the anchor changes with the least rank, or when the window leaves it behind
+    new = np.ones(n + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:-1])
+    new[1:-1] |= ranks[: n - 1] == least[:-1]
+    new[np.minimum(units.at, n)] = True
+    new[np.clip(units.at[1:] - spec.size + 1, 0, n)] = True
+    start = np.flatnonzero(new)
+    windows = np.diff(start)
+    start = start[:-1]
+    text = np.searchsorted(units.at, start, "right") - 1
+    within = np.flatnonzero(start + spec.size <= units.at[text + 1])
+    text, start, windows = text[within], start[within], windows[within]
+    anchor = start + np.argmax(ranks[start[:, None] + np.arange(spec.reach)] == least[start][:, None], 1)
+    return Stretches(text, start, windows, anchor, units.grams(anchor, spec.gram))
 
 
 def _arrow(**columns) -> pa.RecordBatch:

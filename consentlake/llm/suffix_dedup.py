@@ -94,7 +94,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     rows without `doc_id` stay whole; rows that repeat one `doc_id` are one document; other columns are
     left out.
     """
-    spec = Windows(size, gram=max(1, size * 2 // 5))
+    spec = Windows(size, gram=max(1, size // 3))
     return without_repeats(mark_repeats(docs, spec, matcher(spec)), words=False)
 
 

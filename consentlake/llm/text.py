@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # texts are worked through in slices of about this size; one text is never cut
+SLICE_BYTES = 1 << 18  # texts are worked through in slices of about this size; one text is never cut
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -39,13 +39,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each batch in row slices of about SLICE_BYTES of text, with the slice's bytes and offsets."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each batch in row slices of about `size` bytes of text, with the slice's bytes and offsets."""
     for batch in batches:
         data, at = utf8(batch.column(batch.schema.get_field_index(column)))
         first = 0
         while first < len(batch):
-            last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+            last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
             yield batch.slice(first, last - first), data[at[first] : at[last]], at[first : last + 1] - at[first]
             first = last
 
@@ -81,7 +81,10 @@ def byte_values(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Every word of the texts: a hash, the byte range, and `at`, the first word of each text."""
+    """Every word of the texts: a hash, the byte range, and `at`, the first word of each text.
+
+    `ranges` hashes any byte range, parts of words for example.
+    """
 
     def __init__(self, data: np.ndarray, at: np.ndarray, lower: bool = False):
         if lower:
@@ -94,7 +97,8 @@ class Words:
         closes[:-1] &= space[1:] | cut[1:-1]
         self.first, self.last = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.at = np.searchsorted(self.first, at)
-        self.hash = RangeHash(byte_values(data))(self.first, self.last)
+        self.ranges = RangeHash(byte_values(data))
+        self.hash = self.ranges(self.first, self.last)
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
