@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -172,8 +172,31 @@ def _anchors(spec: Windows, places: bool) -> Callable:
     return run
 
 
-def _cut(spec: Windows, text: bool) -> Callable:
-    """The stretches listed in each row's `places`; crowded anchors give two, keyed by what is before or after."""
+def _merged(cut: Callable, rows: int = 100_000) -> Callable:
+    """Equal stretches of neighbouring rows become one before they are sent, with the first and last document."""
+
+    def merge(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(["hash", "lead", "stretch"]).aggregate([("doc_id", "min"), ("doc_id", "max")])
+        return table.select(["hash", "lead", "stretch", "doc_id_min", "doc_id_max"]).rename_columns(["hash", "lead", "stretch", "first_doc", "last_doc"]).to_batches()
+
+    def run(batches):
+        held: list[pa.RecordBatch] = []
+        for batch in cut(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= rows:
+                yield from merge(held)
+                held = []
+        if held:
+            yield from merge(held)
+
+    return run
+
+
+def _cut(spec: Windows, text: bool, part: tuple[int, int] = (0, 1)) -> Callable:
+    """The stretches listed in each row's `places`; crowded anchors give two, keyed by what is before or after.
+
+    `part` (k, n): only those whose key leaves k when divided by n.
+    """
 
     def run(batches):
         for rows, data, at in text_slices(batches):
@@ -193,6 +216,8 @@ def _cut(spec: Windows, text: bool) -> Callable:
                 continue
             hashed = RangeHash(units.values)
             found = _divide(found, crowded, hashed, spec)
+            if part[1] > 1:
+                found = found.pick(np.flatnonzero(found.hash % np.uint64(part[1]) == part[0]))
             last = found.first + found.windows + spec.size - 1
             row = pa.array(found.text)
             out = {"hash": found.hash.view(np.int64), "doc_id": rows.column("doc_id").take(row)}
@@ -265,11 +290,12 @@ def _match(spec: Windows, matcher: Matcher, group: int) -> Callable:
     return run
 
 
-def mark_repeats(docs: DataFrame, spec: Windows, matcher: Matcher, group: int = 50_000) -> DataFrame:
+def mark_repeats(docs: DataFrame, spec: Windows, matcher: Matcher, group: int = 50_000, passes: int = 1) -> DataFrame:
     """`doc_id`, `text` and `repeats`: the unit ranges covered by a window that also starts in a document with a smaller id.
 
     Ranges may overlap; null means none. A null text has no windows. Rows without `doc_id` have no
-    place in the order and get none. Rows that repeat one `doc_id` are one document.
+    place in the order and get none. Rows that repeat one `doc_id` are one document. With more `passes` the
+    stretches are cut out and compared in so many parts, which needs less disk and reads the texts again for each.
     """
     work = Workspace(docs.sparkSession, "repeats")
     keyed = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
@@ -287,21 +313,20 @@ def mark_repeats(docs: DataFrame, spec: Windows, matcher: Matcher, group: int =
     )
     work.drop(shared)
     listed = numbered.join(places, ["doc_id", "text_key"])
-    answers = work.store(
-        listed.mapInArrow(_cut(spec, True), "hash long, doc_id long, lead int, stretch binary")
-        .groupBy("hash", "lead", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .repartition("hash").sortWithinPartitions("hash")
-        .mapInArrow(_match(spec, matcher, group), "hash long, content long, repeats array<struct<from:int,to:int,doc:long>>")
-    )
+    answers = []
+    for part in range(passes):
+        cut = listed.mapInArrow(_merged(_cut(spec, True, (part, passes))), "hash long, lead int, stretch binary, first_doc long, last_doc long")
+        found = cut.repartition("hash").sortWithinPartitions("hash").mapInArrow(_match(spec, matcher, group), "hash long, content long, repeats array<struct<from:int,to:int,doc:long>>")
+        answers.append(work.store(found))
     ranges = (
         listed.mapInArrow(_cut(spec, False), "hash long, doc_id long, text_key int, content long, first int")
-        .join(answers, ["hash", "content"])
+        .join(reduce(DataFrame.unionAll, answers), ["hash", "content"])
         .select("doc_id", "text_key", F.expr("transform(filter(repeats, r -> r.doc < doc_id), r -> struct(first + r.from AS from, first + r.to AS to))").alias("r"))
         .where("size(r) > 0")
         .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("r")).alias("repeats"))
     )
     ranges = work.store(ranges)
-    work.drop(places, answers)
+    work.drop(places, *answers)
     return keyed.join(ranges, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeats")
 
 

@@ -95,7 +95,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     left out.
     """
     spec = Windows(size, gram=max(1, size // 3))
-    return without_repeats(mark_repeats(docs, spec, matcher(spec)), words=False)
+    return without_repeats(mark_repeats(docs, spec, matcher(spec), passes=2), words=False)
 
 
 def dedup_strings(spark: SparkSession, data_dir: str) -> DataFrame:
