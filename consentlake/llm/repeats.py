@@ -8,7 +8,7 @@ mostly share one. So:
 2. only the stretches of text around those are cut out, copies are merged, and the distinct
    stretches of an anchor meet in one task, where a `matcher` finds which windows repeat and
    the first document of each;
-3. the answers go back to each place a stretch came from.
+3. the repeated ranges are gathered for each text.
 
 An anchor with very many different surroundings (a common phrase within varying text) is
 divided by what stands before or after it, so that no task gathers all of them. Nothing is
@@ -172,28 +172,38 @@ def _anchors(spec: Windows, places: bool) -> Callable:
     return run
 
 
-def _merged(cut: Callable, rows: int = 100_000) -> Callable:
-    """Equal stretches of neighbouring rows become one before they are sent, with the first and last document."""
+KEY = ["hash", "lead", "stretch"]
+PLACE = ["doc_id", "text_key", "first"]
 
-    def merge(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(held).group_by(["hash", "lead", "stretch"]).aggregate([("doc_id", "min"), ("doc_id", "max")])
-        return table.select(["hash", "lead", "stretch", "doc_id_min", "doc_id_max"]).rename_columns(["hash", "lead", "stretch", "first_doc", "last_doc"]).to_batches()
+
+def _merged(cut: Callable, places: bool, rows: int = 100_000) -> Callable:
+    """Equal stretches of neighbouring rows become one before they are sent: its first and last document and, if asked for, every place."""
 
     def run(batches):
         held: list[pa.RecordBatch] = []
-        for batch in cut(batches):
-            held.append(batch)
-            if sum(map(len, held)) >= rows:
-                yield from merge(held)
+        for batch in _and_end(cut(batches)):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= rows):
+                table = pa.Table.from_batches(held)
+                merged = table.group_by(KEY).aggregate([("doc_id", "min"), ("doc_id", "max"), *((c, "list") for c in PLACE * places)])
+                names = {"doc_id_min": "first_doc", "doc_id_max": "last_doc"} | {f"{c}_list": c for c in PLACE}
+                merged = merged.rename_columns([names.get(c, c) for c in merged.column_names])
+                yield from merged.select([*KEY, "first_doc", "last_doc", *PLACE * places]).to_batches()
                 held = []
-        if held:
-            yield from merge(held)
 
     return run
 
 
-def _cut(spec: Windows, text: bool, part: tuple[int, int] = (0, 1)) -> Callable:
-    """The stretches listed in each row's `places`; crowded anchors give two, keyed by what is before or after.
+def _and_end(batches):
+    yield from batches
+    yield None
+
+
+def _cut(spec: Windows, text: bool, crowd: bool, part: tuple[int, int] = (0, 1)) -> Callable:
+    """The stretches listed in each row's `places`, of crowded anchors or of the others.
+
+    Crowded anchors give two stretches, keyed by what is before or after.
 
     `part` (k, n): only those whose key leaves k when divided by n.
     """
@@ -211,16 +221,17 @@ def _cut(spec: Windows, text: bool, part: tuple[int, int] = (0, 1)) -> Callable:
             where = np.searchsorted(listed, have, sorter=order)
             hit = np.append(listed[order], -1)[np.minimum(where, len(listed))] == have
             crowded = np.asarray(flat.field("crowded").to_numpy(zero_copy_only=False), bool)[order[where[hit]]]
-            found = found.pick(np.flatnonzero(hit))
+            found = found.pick(np.flatnonzero(hit)[crowded == crowd])
             if not len(found.text):
                 continue
-            hashed = RangeHash(units.values)
-            found = _divide(found, crowded, hashed, spec)
+            hashed = RangeHash(units.values) if crowd or not text else None
+            found = _divide(found, hashed, spec) if crowd else found
             if part[1] > 1:
                 found = found.pick(np.flatnonzero(found.hash % np.uint64(part[1]) == part[0]))
             last = found.first + found.windows + spec.size - 1
             row = pa.array(found.text)
-            out = {"hash": found.hash.view(np.int64), "doc_id": rows.column("doc_id").take(row)}
+            out = {"hash": found.hash.view(np.int64)}
+            out |= {"doc_id": rows.column("doc_id").take(row), "text_key": rows.column("text_key").take(row), "first": (found.first - units.at[found.text]).astype(np.int32)}
             if text:
                 begin, end = units.first[found.first], units.last[last - 1]
                 size = end - begin
@@ -229,20 +240,17 @@ def _cut(spec: Windows, text: bool, part: tuple[int, int] = (0, 1)) -> Callable:
                 stretch = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(data[source])])
                 out |= {"lead": (found.anchor - found.first).astype(np.int32), "stretch": stretch}
             else:
-                out |= {"text_key": rows.column("text_key").take(row), "content": hashed(found.first, last).view(np.int64), "first": (found.first - units.at[found.text]).astype(np.int32)}
+                out |= {"content": hashed(found.first, last).view(np.int64)}
             yield _arrow(**out)
 
     return run
 
 
-def _divide(found: Stretches, crowded: np.ndarray, hashed: RangeHash, spec: Windows) -> Stretches:
-    """Crowded anchors: windows that begin early hold the units before the anchor, the others those after it."""
-    if not crowded.any():
-        return found
+def _divide(many: Stretches, hashed: RangeHash, spec: Windows) -> Stretches:
+    """Windows that begin early hold the units before the anchor, the others those after it."""
     side = spec.reach // 2
-    plain, many = found.pick(np.flatnonzero(~crowded)), found.pick(np.flatnonzero(crowded))
     early = np.clip(many.anchor - side - many.first + 1, 0, many.windows)  # windows that begin at most `side` before the anchor are late
-    parts = [plain]
+    parts = []
     for first, n, before in ((many.first, early, True), (many.first + early, many.windows - early, False)):
         own = np.flatnonzero(n > 0)
         part = Stretches(many.text[own], first[own], n[own], many.anchor[own], many.hash[own])
@@ -256,19 +264,33 @@ def _divide(found: Stretches, crowded: np.ndarray, hashed: RangeHash, spec: Wind
 Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, dict[str, np.ndarray]]]
 
 
-def _match(spec: Windows, matcher: Matcher, group: int) -> Callable:
-    """Run the matcher over whole anchors, about `group` stretches at a time; rows arrive sorted by anchor."""
+def _match(spec: Windows, matcher: Matcher, group: int, places: bool) -> Callable:
+    """Run the matcher over whole anchors, about `group` stretches at a time; rows arrive sorted by anchor.
+
+    With `places`, gives the repeated ranges at each place; without, those of each stretch, by its content.
+    """
 
     def answer(table: pa.Table) -> pa.RecordBatch:
-        data, at = utf8(table.column("stretch"))
-        units = Units(data, at, spec.words)
-        docs = [table.column(c).to_numpy() for c in ("first_doc", "last_doc")]
-        offsets, found = matcher(data, at, table.column("lead").to_numpy(), *docs)
+        units = Units(*utf8(table.column("stretch")), spec.words)
         content = RangeHash(units.values)(units.at[:-1], units.at[1:])
         key = table.column("hash").to_numpy().view(np.uint64)
-        once = np.unique(mix(key) + content, return_index=True)[1]  # of stretches that differ in white space only
-        out = _arrow(hash=key.view(np.int64), content=content.view(np.int64), repeats=_lists(offsets, **found))
-        return out.take(pa.array(once[np.diff(offsets)[once] > 0]))
+        _, once, same = np.unique(mix(key) + content, return_index=True, return_inverse=True)
+        order = np.argsort(same, kind="stable")
+        bounds = np.searchsorted(same[order], np.arange(len(once)))
+        docs = [least.reduceat(table.column(c).to_numpy()[order], bounds) for c, least in (("first_doc", np.minimum), ("last_doc", np.maximum))]
+        distinct = table.select(KEY).take(pa.array(once))
+        offsets, found = matcher(*utf8(distinct.column("stretch")), distinct.column("lead").to_numpy(), *docs)
+        if not places:
+            out = _arrow(hash=key[once].view(np.int64), content=content[once].view(np.int64), repeats=_lists(offsets, **found))
+            return out.filter(pa.array(np.diff(offsets) > 0))
+        doc, text_key, first = (table.column(c).combine_chunks() for c in PLACE)
+        stretch = np.repeat(same, np.asarray(doc.value_lengths()))
+        n = np.diff(offsets)[stretch]
+        place = np.repeat(np.arange(len(stretch)), n)
+        entry = np.arange(len(place)) - np.repeat(np.cumsum(n) - n - offsets[stretch], n)
+        doc, text_key, first = (np.asarray(x.flatten())[place] for x in (doc, text_key, first))
+        later = np.flatnonzero(found["doc"][entry] < doc)
+        return _arrow(**{"doc_id": doc[later], "text_key": text_key[later], "from": (first + found["from"][entry])[later], "to": (first + found["to"][entry])[later]})
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -308,25 +330,30 @@ def mark_repeats(docs: DataFrame, spec: Windows, matcher: Matcher, group: int =
     )
     places = work.store(
         numbered.mapInArrow(_anchors(spec, True), "hash long, doc_id long, text_key int, first int")
-        .join(shared, "hash")
+        .join(shared.hint("shuffle_hash"), "hash")
         .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "crowded")).alias("places"))
     )
+    crowds = not shared.where("crowded").isEmpty()
     work.drop(shared)
+
+    def compare(docs: DataFrame, crowd: bool, part: tuple[int, int], schema: str) -> DataFrame:
+        lists = "" if crowd else ", doc_id array<long>, text_key array<int>, first array<int>"
+        cut = docs.mapInArrow(_merged(_cut(spec, True, crowd, part), not crowd), f"hash long, lead int, stretch binary, first_doc long, last_doc long{lists}")
+        return work.store(cut.repartition("hash").sortWithinPartitions("hash").mapInArrow(_match(spec, matcher, group, not crowd), schema))
+
     listed = numbered.join(places, ["doc_id", "text_key"])
-    answers = []
-    for part in range(passes):
-        cut = listed.mapInArrow(_merged(_cut(spec, True, (part, passes))), "hash long, lead int, stretch binary, first_doc long, last_doc long")
-        found = cut.repartition("hash").sortWithinPartitions("hash").mapInArrow(_match(spec, matcher, group), "hash long, content long, repeats array<struct<from:int,to:int,doc:long>>")
-        answers.append(work.store(found))
-    ranges = (
-        listed.mapInArrow(_cut(spec, False), "hash long, doc_id long, text_key int, content long, first int")
-        .join(reduce(DataFrame.unionAll, answers), ["hash", "content"])
-        .select("doc_id", "text_key", F.expr("transform(filter(repeats, r -> r.doc < doc_id), r -> struct(first + r.from AS from, first + r.to AS to))").alias("r"))
-        .where("size(r) > 0")
-        .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("r")).alias("repeats"))
-    )
-    ranges = work.store(ranges)
-    work.drop(places, *answers)
+    found = [compare(listed, False, (k, passes), "doc_id long, text_key int, from int, to int") for k in range(passes)]
+    if crowds:
+        # a crowded anchor's places are too many to meet in its task: the answers are joined to them, where hot ones are split
+        listed = numbered.join(places.where("exists(places, p -> p.crowded)"), ["doc_id", "text_key"])
+        answers = compare(listed, True, (0, 1), "hash long, content long, repeats array<struct<from:int,to:int,doc:long>>")
+        found.append(
+            listed.mapInArrow(_cut(spec, False, True), "hash long, doc_id long, text_key int, first int, content long")
+            .join(answers, ["hash", "content"]).withColumn("r", F.explode("repeats")).where("r.doc < doc_id")
+            .selectExpr("doc_id", "text_key", "first + r.from AS from", "first + r.to AS to")
+        )
+    ranges = work.store(reduce(DataFrame.unionAll, found).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("from", "to")).alias("repeats")))
+    work.drop(places)
     return keyed.join(ranges, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeats")
 
 
