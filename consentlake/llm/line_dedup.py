@@ -94,7 +94,7 @@ def remove_repeated_lines(docs: DataFrame, rolling: int = 2, mean: int = 4) -> D
                 removed.append(n)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(first_line)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_removed", "kept"])
 
-    return keyed.select("doc_id", "text").join(gone, "doc_id", "left").mapInArrow(cut, "doc_id long, n_lines long, n_removed long, kept string")
+    return keyed.select("doc_id", "text").join(gone.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, "doc_id long, n_lines long, n_removed long, kept string")
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

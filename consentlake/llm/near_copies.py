@@ -208,7 +208,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, region: int = REGION) -
         .mapInArrow(_near_in_bands, "a long, b long")
     )
     regions = components(near, work).select(F.col("a").alias("doc_id"), F.col("b").alias("region"))
-    members = docs.select("doc_id", "text").join(regions, "doc_id").join(one.select("doc_id", "n"), "doc_id").dropDuplicates(["doc_id"]).withColumn("linked", F.lit(False))
+    members = docs.select("doc_id", "text").join(regions.join(one.select("doc_id", "n"), "doc_id").hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]).withColumn("linked", F.lit(False))
     members = work.store(members)
     members, links = _shrink(members, members, percent, region, work)
     exact = members.repartition("region").sortWithinPartitions("region", "doc_id").select("region", "doc_id", "text").mapInArrow(_join(percent), "a long, b long")

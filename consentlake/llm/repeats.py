@@ -36,13 +36,13 @@ RANGES = "array<struct<from:int,to:int>>"
 class Windows:
     """Windows of `size` units (bytes or words), anchored by grams of `gram` units.
 
-    `crowded`: an anchor at more places than this is divided by its surroundings.
+    `crowded`: an anchor at more places than one task should hold is divided by its surroundings.
     """
 
     size: int = 50
     gram: int = 16
     words: bool = False
-    crowded: int = 20_000
+    crowded: int = 500_000
 
     @property
     def reach(self) -> int:

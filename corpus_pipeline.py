@@ -14,7 +14,7 @@ from consentlake.llm import decontamination, exact_dedup, language, near_copies,
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
