@@ -187,7 +187,8 @@ def extract_attachments(urls: DataFrame, responses: DataFrame) -> DataFrame:
     The body is the file only when the content type says so; it is never sniffed.
     """
     r = responses.select(
-        "value_url", "status", "content_type", "content_sha256", "expired_at", "body", F.lit(True).alias("_hit")
+        "value_url", "status", "content_type", "expired_at", F.lit(True).alias("_hit"),
+        F.octet_length("body").cast("bigint").alias("_size"), (F.sha2("body", 256) == F.col("content_sha256")).alias("_same"),
     )
     j = urls.join(r, "value_url", "left")
     is_file = is_file_response(F.col("status"), F.col("content_type"))
@@ -198,8 +199,8 @@ def extract_attachments(urls: DataFrame, responses: DataFrame) -> DataFrame:
         "status",
         "content_type",
         is_file.alias("is_file"),
-        F.when(is_file, F.octet_length("body").cast("bigint")).alias("n_bytes"),
-        F.when(is_file, F.coalesce(F.sha2("body", 256) == F.col("content_sha256"), F.lit(False))).alias("digest_ok"),
+        F.when(is_file, F.col("_size")).alias("n_bytes"),
+        F.when(is_file, F.coalesce(F.col("_same"), F.lit(False))).alias("digest_ok"),
         expired.alias("expired"),
         F.when(expired, parse_instant("expired_at", allow_date=False)).alias("expired_at"),
     )

@@ -16,7 +16,6 @@ from consentlake.functions.parse import connection_key, connection_person, first
 from consentlake.functions.validation import is_valid
 from consentlake.operators.documents import first_share_codes
 from consentlake.operators.flows import FLOW_KEY, distinct_definitions, flow_node_fields, resolve_flow_ids
-from consentlake.operators.joins import broadcast_if_small
 from consentlake.operators.protect import encrypt_column
 from consentlake.operators.values import slug_types
 from consentlake.sources.tables import LISTING_POS
@@ -78,14 +77,12 @@ def attest_claims(claims: DataFrame, attestations: DataFrame) -> DataFrame:
     """Label each claim verified, mismatch or not_attested; mismatched values are withheld.
 
     ``claims``: (signin_id, claim, value); ``attestations``: (signin_id, claim, salt, hash), a
-    salted SHA-256 of the attested value. A missing, incomplete or unreadable attestation is
-    not_attested, never a mismatch.
+    salted SHA-256 of the attested value in lower-case hex. A claim whose salt or hash is missing or
+    empty is not_attested; any other hash than the value's own is a mismatch, whatever it looks like.
     """
     a = attestations.dropDuplicates(["signin_id", "claim"])
     j = claims.join(a, ["signin_id", "claim"], "left")
-    complete = (
-        F.col("salt").isNotNull() & (F.col("salt") != "") & F.coalesce(F.col("hash").rlike(r"\A[0-9a-f]{64}\z"), F.lit(False))
-    )
+    complete = F.coalesce((F.col("salt") != "") & (F.col("hash") != ""), F.lit(False))
     match = F.sha2(F.concat(F.col("salt"), F.col("value")), 256) == F.col("hash")
     status = F.when(~complete | F.col("value").isNull(), "not_attested").when(match, "verified").otherwise("mismatch")
     return j.select("signin_id", "claim", status.alias("status")).join(claims, ["signin_id", "claim"]).select(
@@ -101,8 +98,8 @@ def bind_flow_runs(requests: DataFrame, definitions: DataFrame, connections: Dat
     code matches ignoring case. Bindings map the company party to the company user and the
     first other party to the customer. Adds ``reject`` (null when bound).
     """
-    ids = broadcast_if_small(resolve_flow_ids(definitions).select("flow_name", "flow_version", "usable", "flow_id"))
-    parties = broadcast_if_small(distinct_definitions(definitions).select(*FLOW_KEY, "parties"))
+    ids = resolve_flow_ids(definitions).select("flow_name", "flow_version", "usable", "flow_id")
+    parties = distinct_definitions(definitions).select(*FLOW_KEY, "parties")
     conns = (
         connections.where(F.col("share_code").isNotNull() & (F.col("share_code") != ""))
         .groupBy(F.upper("share_code").alias("_code"))
@@ -133,8 +130,8 @@ def overlay_answers(stored: DataFrame, fill: DataFrame) -> DataFrame:
 
 def validate_fill(fill: DataFrame, runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Fill rows (id, slug, value) with ``valid`` by the field type its flow declares; unknown types pass."""
-    types = broadcast_if_small(
-        flow_node_fields(definitions).groupBy(*FLOW_KEY, "slug").agg(F.min_by("field_type", F.struct("node", "pos")).alias("field_type"))
+    types = (
+        flow_node_fields(definitions).groupBy(*FLOW_KEY, "slug").agg(F.min_by("field_type", F.struct("node_pos", "pos")).alias("field_type"))
     )
     f = fill.join(runs.select("id", *FLOW_KEY), "id").join(types, [*FLOW_KEY, "slug"], "left")
     return f.withColumn(
@@ -146,17 +143,21 @@ def fan_out_answers(fill: DataFrame, runs: DataFrame, definitions: DataFrame, pu
     """One encrypted copy of each fill answer per bound party; a run with any invalid answer is rejected whole.
 
     ``public_keys``: (user_id, public_key), the key each bound user's copy is sealed to.
-    Returns (copies: id, slug, party, for_user_id, k, iv, d) and (rejects: id, slug, field_type).
+    A run with a party that has no key is rejected too: its copy could not be opened by anyone.
+    Returns (copies: id, slug, party, for_user_id, k, iv, d) and (rejects: id, slug, field_type, reject),
+    where ``reject`` is 'invalid_answer' or 'no_public_key' (with no slug).
     """
     checked = validate_fill(fill, runs, definitions)
-    bad = checked.where(~F.col("valid"))
-    good = checked.join(bad.select("id").distinct(), "id", "left_anti")
-    parties = runs.select("id", F.explode("bindings").alias("party", "for_user_id"))
-    copies = good.select("id", "slug", "value").join(parties, "id").join(
+    bad = checked.where(~F.col("valid")).select("id", "slug", "field_type", F.lit("invalid_answer").alias("reject"))
+    parties = runs.select("id", F.explode("bindings").alias("party", "for_user_id")).join(
         public_keys.withColumnRenamed("user_id", "for_user_id"), "for_user_id", "left"
     )
+    keyless = parties.where(F.col("public_key").isNull()).join(fill.select("id").distinct(), "id", "left_semi").select("id").distinct()
+    rejects = bad.unionByName(keyless.select("id", F.lit("no_public_key").alias("reject")), allowMissingColumns=True)
+    good = checked.join(rejects.select("id").distinct(), "id", "left_anti")
+    copies = good.select("id", "slug", "value").join(parties, "id")
     sealed = encrypt_column(copies, "value", "public_key").select("id", "slug", "party", "for_user_id", "k", "iv", "d")
-    return sealed, bad.select("id", "slug", "field_type")
+    return sealed, rejects
 
 
 def prepare_consent_answers(answers: DataFrame, catalog: DataFrame, service_key: Column) -> DataFrame:
@@ -166,16 +167,17 @@ def prepare_consent_answers(answers: DataFrame, catalog: DataFrame, service_key:
     per submission: ``ok``, ``rejects`` (slugs that failed) and ``answers`` (encrypted, in order)
     when every answer is valid.
     """
-    types = broadcast_if_small(slug_types(catalog).select("slug", "catalog_type"))
+    types = slug_types(catalog).select("slug", "catalog_type")
     a = answers.join(types, "slug", "left").withColumn("kind", F.coalesce(F.col("kind"), F.lit("typed")))
     a = a.withColumn("valid", F.when(F.col("catalog_type").isNull(), F.lit(True)).otherwise(is_valid(F.col("catalog_type"), F.col("value"))))
-    a = a.withColumn("service_key", service_key)
-    sealed = encrypt_column(a, "value", "service_key")
-    return sealed.groupBy("submission_id").agg(
-        F.bool_and("valid").alias("ok"),
-        F.array_sort(F.collect_list(F.when(~F.col("valid"), F.col("slug")))).alias("rejects"),
-        F.array_sort(F.collect_list(F.struct("pos", "slug", "kind", "k", "iv", "d"))).alias("_all"),
-    ).select("submission_id", "ok", "rejects", F.when(F.col("ok"), F.col("_all")).alias("answers"))
+    checked = a.groupBy("submission_id").agg(
+        F.bool_and("valid").alias("ok"), F.array_sort(F.collect_list(F.when(~F.col("valid"), F.col("slug")))).alias("rejects")
+    )
+    good = a.join(checked.where("ok").select("submission_id"), "submission_id", "left_semi").withColumn("service_key", service_key)
+    sealed = encrypt_column(good, "value", "service_key").groupBy("submission_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "slug", "kind", "k", "iv", "d"))).alias("answers")
+    )
+    return checked.join(sealed, "submission_id", "left").select("submission_id", "ok", "rejects", "answers")
 
 
 def prepare_documents(requests: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -184,7 +186,8 @@ def prepare_documents(requests: DataFrame, recipients: DataFrame) -> DataFrame:
     ``requests`` carry kind, payload_kind, is_private, requires_signature, requires_acceptance,
     value and a target; ``recipients`` is :func:`resolve_recipients` output for the same ids.
     Checks run in order: payload kind, kind, contract target, private target, key, payload.
-    A private payload is encrypted to the recipient; a broadcast payload stays plain.
+    Whatever has a target is encrypted to its recipient, private or not; only a document for
+    everyone stays plain. A request without a payload is rejected.
     """
     r = requests.join(recipients.select("item_id", "share_code", "public_key", F.col("reject").alias("_rr")), requests["id"] == F.col("item_id"), "left")
     has_target = F.coalesce(F.col("person_user_id").isNotNull(), F.lit(False))
@@ -195,17 +198,18 @@ def prepare_documents(requests: DataFrame, recipients: DataFrame) -> DataFrame:
         .when(~F.col("kind").isin(*DOCUMENT_KINDS), "unsupported_kind")
         .when(contract & ~has_target, "contract_needs_target")
         .when(private & ~has_target, "private_needs_target")
-        .when(private & F.col("_rr").isNotNull(), F.col("_rr"))
-        .when((F.col("payload_kind") == "json") & F.col("value").isNull(), "missing_payload")
+        .when(has_target & F.col("_rr").isNotNull(), F.col("_rr"))
+        .when(has_target & F.col("public_key").isNull(), "no_public_key")
+        .when(F.coalesce(F.col("value"), F.lit("")) == "", "missing_payload")
     )
     r = r.withColumn("reject", reject)
     ready = r.where(F.col("reject").isNull())
-    to_seal = ready.where(private).withColumn("_plain", F.col("value"))
+    to_seal = ready.where(has_target).withColumn("_plain", F.col("value"))
     sealed = encrypt_column(to_seal, "_plain", "public_key").select(
         "id", "share_code", F.lit(True).alias("encrypted"),
         F.to_json(F.struct(F.lit(1).alias("_enc"), "k", "iv", "d")).alias("payload"),
     )
-    plain = ready.where(~private).select("id", "share_code", F.lit(False).alias("encrypted"), F.col("value").alias("payload"))
+    plain = ready.where(~has_target).select("id", "share_code", F.lit(False).alias("encrypted"), F.col("value").alias("payload"))
     outbox = sealed.unionByName(plain).withColumn("reject", F.lit(None).cast("string"))
     rejects = r.where(F.col("reject").isNotNull()).select(
         "id", "share_code", F.lit(None).cast("boolean").alias("encrypted"), F.lit(None).cast("string").alias("payload"), "reject"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from consentlake.functions.parse import first_non_empty, java_trim, parse_instant
-from consentlake.operators.joins import broadcast_if_small
 
 FLOW_KEY = ["flow_id", "flow_version"]
 DEFAULT_RUN_STATUS = "awaiting_company"
@@ -51,7 +50,7 @@ def distinct_definitions(definitions: DataFrame) -> DataFrame:
 
 def load_flow_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Typed runs with the effective output mode from the run, else its pinned definition."""
-    defs = broadcast_if_small(
+    defs = (
         distinct_definitions(definitions).select(
             *FLOW_KEY, F.col("output_mode").alias("def_output_mode"), F.lit(True).alias("has_definition")
         )
@@ -104,11 +103,12 @@ def flow_nodes(definitions: DataFrame) -> DataFrame:
 def flow_node_fields(definitions: DataFrame) -> DataFrame:
     """Field elements of each node, with the node's party and the field type used for validation."""
     fields = flow_nodes(definitions).select(
-        *FLOW_KEY, "node", "party", F.posexplode("elements").alias("pos", "el")
+        *FLOW_KEY, "node", "node_pos", "party", F.posexplode("elements").alias("pos", "el")
     )
     return fields.where((F.col("el.kind") == "field") & F.col("el.slug").isNotNull()).select(
         *FLOW_KEY,
         "node",
+        "node_pos",
         "party",
         F.col("pos").cast("int").alias("pos"),
         F.col("el.slug").alias("slug"),
@@ -130,7 +130,7 @@ def company_party(bindings: Column, company_user_id: Column) -> Column:
 
 def actionable_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Runs awaiting the company's party whose current node exists in the pinned definition."""
-    nodes = broadcast_if_small(
+    nodes = (
         flow_nodes(definitions)
         .groupBy(*FLOW_KEY, "node")
         .agg(F.min_by("party", "node_pos").alias("node_party"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consentlake.functions.parse import change_person
+from consentlake.session import work_dir
 
 # Retries after the first attempt, as the change pump defaults to.
 DEFAULT_MAX_RETRIES = 3
@@ -61,7 +62,7 @@ def run_handler(
 
     person = change_person() if "person_user_id" in cols else F.col("person_id")
     ordered = (
-        changes.withColumn("_person", person)
+        changes.withColumn("_person", F.coalesce(person, F.concat(F.lit("seq "), F.col("seq"))))  # no person, no order to keep
         .repartition("_person")
         .sortWithinPartitions("_person", "seq")
         .drop("_person")
@@ -69,6 +70,13 @@ def run_handler(
     return ordered.mapInPandas(fn, OUTCOME_SCHEMA)
 
 
+def stored_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Outcomes written once and read back, so that no later action runs user code again."""
+    path = work_dir(outcomes.sparkSession, "outcomes")
+    outcomes.write.parquet(path)
+    return outcomes.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(path)
+
+
 def raw_event(changes: DataFrame) -> F.Column:
     """The whole change as JSON text, kept with its dead letter so it can be redriven."""
     return F.to_json(F.struct(*[F.col(c) for c in changes.columns]))
@@ -84,7 +92,7 @@ def dead_letter_changes(
 
     Dead letters keep the raw event, the last error and the attempts made.
     """
-    outcomes = run_handler(changes, handler, max_retries)
+    outcomes = stored_outcomes(run_handler(changes, handler, max_retries))
     person = change_person() if "person_user_id" in changes.columns else F.col("person_id")
     raw = changes.select("seq", "event", person.alias("person_id"), raw_event(changes).alias("raw"))
     dead = outcomes.where(F.col("outcome") != "ok").join(raw, "seq").select(
@@ -112,7 +120,7 @@ def redrive_dead_letters(
     def from_raw(row: dict) -> None:
         handler(json.loads(row["raw"]))
 
-    outcomes = run_handler(replay, from_raw, max_retries)
+    outcomes = stored_outcomes(run_handler(replay, from_raw, max_retries))
     joined = dead_letters.join(
         outcomes.withColumnRenamed("attempts", "new_attempts").withColumnRenamed("error", "new_error"), "seq"
     )

@@ -28,7 +28,8 @@ def decrypt_wrappers(df: DataFrame, unwrap, k: str = "k", iv: str = "iv", d: str
         .when(F.octet_length("_ivb") != IV_BYTES, "bad_iv")
         .when(F.octet_length("_db") < 16, "bad_ciphertext")
     )
-    staged = staged.withColumn("_shape", shape_error)
+    # a private-key operation costs the same for any row, so rows are dealt out evenly, not by their bytes
+    staged = staged.withColumn("_shape", shape_error).repartition(max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     staged = staged.withColumn("_key", F.when(F.col("_shape").isNull(), unwrap(F.col("_kb"))))
     key_ok = F.col("_key").isNotNull() & (F.octet_length("_key") == KEY_BYTES)
     staged = staged.withColumn("_plain", F.when(F.col("_shape").isNull() & key_ok, gcm_open(F.col("_ivb"), F.col("_db"), F.col("_key"))))

@@ -1,13 +1,16 @@
 """Routing workflow runs and deriving computed constants, with rules compiled to Columns.
 
-Rule definitions (edge conditions, constant expressions) are collected from the small,
-size-checked definitions table and compiled once on the driver. Outgoing edges are grouped
-per (flow, version, node) into arrays sorted by rank and broadcast, so routing a run is a
-map-side hash join plus a ``filter`` over a handful of edges: no shuffle of the runs.
+Rules (edge conditions, constant expressions) are compiled on the driver, a bounded group of
+definitions at a time, and each group is applied to the runs of its own definitions. Outgoing
+edges are gathered per (flow, version, node) into arrays sorted by rank, so routing a run is a
+join plus a ``filter`` over a handful of edges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,10 @@ from consentlake.functions.rules import (
     with_answer_columns,
 )
 from consentlake.operators.flows import FLOW_KEY, company_answers, distinct_definitions, flow_edges, flow_nodes
-from consentlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+
+
+# Definitions whose rules are compiled into one plan.
+DEFINITIONS_PER_GROUP = 50
 
 
 def run_answer_maps(runs: DataFrame) -> DataFrame:
@@ -31,13 +37,24 @@ def run_answer_maps(runs: DataFrame) -> DataFrame:
     )
 
 
+def in_groups(
+    runs: DataFrame, definitions: DataFrame, job: Callable[[DataFrame, DataFrame], DataFrame], group: int = DEFINITIONS_PER_GROUP
+) -> DataFrame:
+    """``job(runs, definitions)`` for about ``group`` definitions at a time, with the runs of these, put together.
+
+    Every run is in exactly one group, whether its definition exists or not.
+    """
+    parts = max(1, -(-distinct_definitions(definitions).count() // group))
+    if parts == 1:
+        return job(runs, definitions)
+    part = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in FLOW_KEY]), F.lit(parts))
+    return reduce(DataFrame.unionByName, [job(runs.where(part == k), definitions.where(part == k)) for k in range(parts)])
+
+
 def condition_texts(definitions: DataFrame) -> list[str]:
-    """Distinct stored edge conditions: rule definitions, few by nature, checked before collecting."""
+    """Distinct edge conditions of one group of definitions."""
     texts = flow_edges(definitions).where(F.col("condition").isNotNull()).select("condition").distinct()
-    rows = texts.limit(BROADCAST_MAX_ROWS + 1).collect()
-    if len(rows) > BROADCAST_MAX_ROWS:
-        raise ValueError("too many distinct edge conditions to compile; route flow versions in groups")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in texts.collect())
 
 
 def with_condition_inputs(df: DataFrame, texts: list[str]):
@@ -48,14 +65,18 @@ def with_condition_inputs(df: DataFrame, texts: list[str]):
     return with_answer_columns(df, F.col("answer_map"), slugs)
 
 
-def evaluate_edge_conditions(runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Each run's outgoing edges from its current node with whether the edge's condition holds."""
+def evaluate_edge_conditions(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
+    """Every edge of each run's definition with whether the edge's condition holds for the run's answers."""
+    return in_groups(runs, definitions, _evaluate_edges, group)
+
+
+def _evaluate_edges(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     texts = condition_texts(definitions)
-    edges = broadcast_if_small(flow_edges(definitions).withColumnRenamed("from", "current_node"))
+    edges = flow_edges(definitions)
     r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map")
     r, lookup, _ = with_condition_inputs(r, texts)
-    return r.join(edges, [*FLOW_KEY, "current_node"]).select(
-        "id", *FLOW_KEY, F.col("current_node").alias("from"), "to", "pos", "rank", "condition",
+    return r.join(edges, FLOW_KEY).select(
+        "id", *FLOW_KEY, "from", "to", "pos", "rank", "condition",
         condition_switch(F.col("condition"), texts, lookup).alias("holds"),
     )
 
@@ -78,11 +99,15 @@ def first_holding(edges: Column, lookup, texts: list[str]) -> Column:
     return F.get(F.filter(edges, lambda e: condition_switch(e["condition"], texts, lookup)), 0)
 
 
-def route_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+def route_runs(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
     """Next node and its party per run; a run with no matching edge is at a leaf."""
+    return in_groups(runs, definitions, _route, group)
+
+
+def _route(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     texts = condition_texts(definitions)
-    lists = broadcast_if_small(outgoing_edge_lists(definitions).withColumnRenamed("node", "current_node"))
-    parties = broadcast_if_small(node_parties(definitions).withColumnRenamed("node", "next_node"))
+    lists = outgoing_edge_lists(definitions).withColumnRenamed("node", "current_node")
+    parties = node_parties(definitions).withColumnRenamed("node", "next_node")
     r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map")
     r, lookup, _ = with_condition_inputs(r, texts)
     routed = r.join(lists, [*FLOW_KEY, "current_node"], "left").withColumn(
@@ -93,26 +118,28 @@ def route_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def route_runs_to_leaf(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+def route_runs_to_leaf(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
     """Follow routing from each run's current node until no edge matches.
 
-    Each step is a lookup in the run's definition (a broadcast map from node to its edge
-    list), so the walk is a fixed number of projections, one per node the largest
-    definition has; a walk still moving after that many steps is in a cycle.
+    Each step is a lookup in the run's definition (a map from node to its edge list). A walk
+    that doesn't repeat a node takes at most one step from each node that has edges, declared
+    or not; one still moving after that many steps is in a cycle.
     """
+    return in_groups(runs, definitions, _walk_to_leaf, group)
+
+
+def _walk_to_leaf(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     texts = condition_texts(definitions)
     per_flow = outgoing_edge_lists(definitions).groupBy(*FLOW_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("node", "edges"))).alias("graph")
     )
-    max_nodes = (
-        distinct_definitions(definitions).agg(F.max(F.size("nodes"))).limit(1).collect()[0][0] or 0
-    )
+    sources = per_flow.agg(F.max(F.size("graph"))).first()[0] or 0
     r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map").join(
-        broadcast_if_small(per_flow), FLOW_KEY, "left"
+        per_flow, FLOW_KEY, "left"
     )
     r, lookup, _ = with_condition_inputs(r, texts)
     r = r.withColumns({"_node": F.col("current_node"), "_steps": F.lit(0), "_moving": F.lit(True)})
-    for _ in range(max_nodes + 1):
+    for _ in range(sources + 1):
         edges = F.coalesce(F.try_element_at(F.col("graph"), F.col("_node")), F.array())
         r = r.withColumn("_next", first_holding(edges, lookup, texts)["to"])
         advance = F.col("_moving") & F.col("_next").isNotNull()
@@ -132,16 +159,17 @@ def route_runs_to_leaf(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def derive_constants(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+def derive_constants(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
     """Each run's answers plus the computed constants of its definition, in long form.
 
     (id, key, kind, value, computed): a constant replaces an answer with the same key;
     ``today`` is the run's reference date.
     """
-    defs = distinct_definitions(definitions).where(F.col("constants").isNotNull()).select(*FLOW_KEY, "constants")
-    rows = defs.limit(BROADCAST_MAX_ROWS + 1).collect()
-    if len(rows) > BROADCAST_MAX_ROWS:
-        raise ValueError("too many definitions with constants to compile at once")
+    return in_groups(runs, definitions, _constants, group)
+
+
+def _constants(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+    rows = distinct_definitions(definitions).where(F.col("constants").isNotNull()).select(*FLOW_KEY, "constants").collect()
     r = run_answer_maps(runs)
     slugs: set[str] = set()
     for row in rows:

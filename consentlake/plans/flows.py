@@ -20,7 +20,7 @@ def explode_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workflow node fields with their owning party and validation type."""
-    return fl.flow_node_fields(read_table(spark, data_dir, "flow_definitions"))
+    return fl.flow_node_fields(read_table(spark, data_dir, "flow_definitions")).drop("node_pos")
 
 
 def select_runs_by_status(spark: SparkSession, data_dir: str, status: str | None = fl.DEFAULT_RUN_STATUS) -> DataFrame:
