@@ -23,14 +23,15 @@ from consentlake.llm.text import RangeHash, mix, text_slices
 
 MARK = 0x2581  # stands for a space in pieces
 LITERAL = 0x110000  # a MARK in the text itself; no piece has it, so it becomes bytes
-SLICE = 4 << 20  # words recur, so larger slices mean less to search
+SLICE = 1 << 20  # bytes of text encoded at a time; words recur, so larger slices mean less to search
+DECODED = 250_000  # ids decoded at a time
 _FACTOR = 0x5851F42D4C957F2D
 
 
 class KnownWords:
     """Words already searched by this worker, so that a common word is searched once and not in every batch."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 500_000):
         self.most = most
         self.clear()
 
@@ -237,11 +238,16 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids = batch.column("ids")
-            n = np.asarray(ids.value_lengths().fill_null(0)).astype(np.int64)
-            data, to = decode(np.asarray(ids.flatten()), np.concatenate([[0], np.cumsum(n)]), vocabulary.value)
-            text = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(to), pa.py_buffer(data)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), ids, text], ["doc_id", "n_tokens", "ids", "decoded"])
+            n = np.asarray(batch.column("ids").value_lengths().fill_null(0)).astype(np.int64)
+            at, first = np.concatenate([[0], np.cumsum(n)]), 0
+            while first < len(batch):  # rows of about DECODED ids together, one row at least
+                last = max(first + 1, int(np.searchsorted(at, at[first] + DECODED, "right")) - 1)
+                rows = batch.slice(first, last - first)
+                ids = rows.column("ids")
+                data, to = decode(np.asarray(ids.flatten()), at[first : last + 1] - at[first], vocabulary.value)
+                text = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(to), pa.py_buffer(data)).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n[first:last]), ids, text], ["doc_id", "n_tokens", "ids", "decoded"])
+                first = last
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, decoded string")
 
