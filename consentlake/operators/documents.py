@@ -132,6 +132,34 @@ def current_documents(docs: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def document_edit_problems(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every logged edit with ``reject``: why it can't apply, or null."""
+    deleted = edits.where("action = 'delete'").groupBy("document_id").agg(F.min("seq").alias("deleted_at"))
+    known = docs.select(F.col("id").alias("document_id"), F.lit(True).alias("known"))
+    reject = (
+        F.when(F.col("known").isNull(), "unknown_document")
+        .when(F.col("seq") > F.col("deleted_at"), "deleted_document")
+        .when(~F.coalesce(F.col("action").isin("status", "update", "delete"), F.lit(False)), "unknown_action")
+        .when((F.col("action") == "status") & F.col("status").isNull(), "no_status")
+        .when((F.col("action") == "update") & F.coalesce("name", "description", "metadata").isNull(), "nothing_to_update")
+    )
+    return edits.join(known, "document_id", "left").join(deleted, "document_id", "left").select(*edits.columns, reject.alias("reject"))
+
+
+def apply_document_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Documents with their latest status, name, description and metadata; deleted ones are gone.
+
+    ``edits`` are those that can apply (see :func:`document_edit_problems`). A null leaves a column as it was.
+    """
+    latest = lambda column, action: F.max_by(column, F.when((F.col("action") == action) & F.col(column).isNotNull(), F.col("seq"))).alias(f"new_{column}")
+    folded = edits.groupBy(F.col("document_id").alias("id")).agg(
+        latest("status", "status"), latest("name", "update"), latest("description", "update"), latest("metadata", "update"),
+        F.bool_or(F.col("action") == "delete").alias("deleted"), F.count("*").alias("n_edits"),
+    )
+    current = [F.coalesce(f"new_{c}", c).alias(c) for c in ("status", "name", "description", "metadata")]
+    return docs.join(folded, "id", "left").where(~F.coalesce("deleted", F.lit(False))).select("id", *current, F.coalesce("n_edits", F.lit(0)).alias("n_edits"))
+
+
 def first_share_codes(connections: DataFrame) -> DataFrame:
     """Per person, the first listed connection whose share code is neither null nor empty."""
     coded = connections.where(F.col("share_code").isNotNull() & (F.col("share_code") != "")).select(

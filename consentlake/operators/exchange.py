@@ -217,29 +217,6 @@ def prepare_documents(requests: DataFrame, recipients: DataFrame) -> DataFrame:
     return outbox.unionByName(rejects)
 
 
-def load_customer_connections(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Company connections (parent) and their service links (child), aliases taking the first non-empty string.
-
-    ``items``: (connection_id, id, company_name, name, display_name, share_code, company_share_code,
-    services array<struct<service_id, id, service_name, name, documents array<string>>>, documents array<string>).
-    """
-    parents = items.select(
-        first_non_empty("connection_id", "id").alias("connection_id"),
-        first_non_empty("company_name", "name", "display_name").alias("company_name"),
-        first_non_empty("company_share_code", "share_code").alias("share_code"),
-        F.coalesce(F.size("services"), F.lit(0)).alias("n_services"),
-    )
-    links = items.select(
-        first_non_empty("connection_id", "id").alias("connection_id"), F.posexplode_outer("services").alias("pos", "s")
-    ).where(F.col("s").isNotNull()).select(
-        "connection_id", "pos",
-        first_non_empty(F.col("s.service_id"), F.col("s.id")).alias("service_id"),
-        first_non_empty(F.col("s.service_name"), F.col("s.name")).alias("service_name"),
-        F.coalesce(F.size("s.documents"), F.lit(0)).alias("n_documents"),
-    )
-    return parents, links
-
-
 def customer_documents(items: DataFrame) -> DataFrame:
     """Service-level documents, then connection-level documents, duplicates kept, in that order."""
     cid = first_non_empty("connection_id", "id")

@@ -73,6 +73,21 @@ SCHEMAS: dict[str, str] = {
     "activity_logs": (
         "seq bigint, type string, message string, metadata string, at string, created_at string"
     ),
+    "document_requests": (
+        "seq bigint, kind string, name string, description string, payload_kind string, json_value string, "
+        "file_bytes binary, file_name string, file_mime string, is_private boolean, requires_signature boolean, "
+        "requires_acceptance boolean, connection_id string, person_user_id string, share_code string"
+    ),
+    "document_edits": (
+        "seq bigint, document_id string, action string, status string, name string, description string, metadata string"
+    ),
+    "customer_connections": (
+        "seq bigint, id string, company_connection_id string, company_user_id string, company_name string, "
+        "company_code string, company struct<user_id:string,display_name:string,share_code:string>, "
+        "customer_type string, company_profile array<struct<slug:string,value:string>>, "
+        "services array<struct<service_link_id:string,id:string,service_id:string,service_name:string,name:string,"
+        "service_code:string,share_code:string,shared:array<struct<slug:string,value:string>>,pending_consent:string>>"
+    ),
 }
 
 
