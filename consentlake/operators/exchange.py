@@ -2,9 +2,8 @@
 
 Identity enrichment, recipient and key resolution, sign-in values and claim attestation,
 run binding, answer overlay and per-party fan-out, consent answers, document issuing and
-the customer-side view of connections. All joins are by key; dimension-like sides (flow
-definitions, catalogs) are broadcast after a size check, the rest shuffle by key with
-partial aggregation. Encryption goes through :mod:`consentlake.functions.crypto`.
+the customer-side documents. All joins are by key; Spark chooses by bytes which sides to
+broadcast. Encryption goes through :mod:`consentlake.functions.crypto`.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ def company_fill(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     answers = F.create_map(*[x for k, v in EXAMPLE_FILL.items() for x in (F.lit(k), F.lit(v))])
     return (
         act.join(runs.select("id", *fl.FLOW_KEY), "id")
-        .join(F.broadcast(fields), [*fl.FLOW_KEY, "current_node"])
+        .join(fields, [*fl.FLOW_KEY, "current_node"])
         .select("id", "slug", F.coalesce(F.try_element_at(answers, F.col("slug")), F.lit("n/a")).alias("value"))
     )
 
