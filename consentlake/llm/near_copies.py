@@ -2,17 +2,17 @@
 
 Documents with equal shingle sets are one point. Minimum hashes first tell which points have any
 other near them; most have none and drop out. Points that are near each other, directly or over
-others, form a region. A region is joined exactly around pivots: the distances to a pivot are
-measured, and by the triangle inequality only documents whose distances differ by no more than
-the allowed one are compared further. Regions too large for one task are measured against their
-pivots by all tasks, and only what a pivot leaves open goes on to the next round.
+others, form a region. Everything after that is exact. A region too large for one task is divided
+around pivots: each document goes to the cell of its nearest pivot (a Voronoi region) and, where
+the triangle inequality lets it have a partner across the border, to that cell too. Cells are
+divided again until each fits a task, which joins it by the same inequality.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake.llm import tables
@@ -23,11 +23,12 @@ HASHES = 64
 BANDS = [(j % 64, (j * 7 + 3) % 64, (j * 19 + 29) % 64) for j in range(48)]  # each pair of near documents agrees on many of these
 NEAR = 0.4  # share of equal minimum hashes from which two points are of one region; far below any similarity joined
 REGION = 4_000_000  # shingles that one task joins at once
+PIVOTS = 8  # cells that a region is divided into at a time
 _ODD = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sign(batches):
-    """Size, digest and minimum hashes of each text's shingle set."""
+    """Size, digest and minimum hashes of each text's shingle set; `text_key` tells texts with one `doc_id` apart."""
     for rows, data, at in text_slices(batches):
         found, to = shingles(Words(data, at, lower=True))
         n, digest = np.zeros(len(rows), np.int32), np.zeros((len(rows), 2), np.uint64)
@@ -40,7 +41,7 @@ def _sign(batches):
                 own = np.unique(found[to[i] : to[i + 1]])
                 n[i], digest[i] = len(own), (own.sum(), mix(own ^ np.uint64(0xA5A5A5A5)).sum())
         digest = digest.view(np.int64)
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array([m.tobytes() for m in marks], pa.binary())], ["doc_id", "n", "set_a", "set_b", "marks"])
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_key"), pa.array(n), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array([m.tobytes() for m in marks], pa.binary())], ["doc_id", "text_key", "n", "set_a", "set_b", "marks"])
 
 
 def _bands(batches):
@@ -108,12 +109,17 @@ class Points:
         both = np.add.reduceat(hit.astype(np.int64), to - n)
         return both, n + len(pivot) - both
 
+    def shared(self) -> np.ndarray:
+        """How many shingles of each point are in any other."""
+        _, same, n = np.unique(self.all, return_inverse=True, return_counts=True)
+        return np.add.reduceat((n[same] > 1).astype(np.int64), self.at[:-1])
+
 
 def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first in its component, where sets link at `percent` similarity; exact."""
     points, root = Points(sets), np.arange(len(sets))
     reach = 1 - percent / 100
-    open_ = np.arange(len(sets))  # not in any component so far
+    open_ = np.flatnonzero(points.shared() * 100 >= percent * points.size)  # may have a link, and in no component so far
     from_pivot = None
     while len(open_):
         first, open_ = open_[0], open_[1:]
@@ -155,39 +161,91 @@ def _join(percent: int):
     return run
 
 
-def _measure(batches):
-    """Each document's distance, as intersection and union, from the pivot beside it."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        sets, pivots = _sets(table), {}
-        both, union = np.zeros((2, len(batch)), np.int64)
-        for i, (pivot, text) in enumerate(zip(batch.column("pivot").to_pylist(), batch.column("pivot_text"))):
-            if pivot not in pivots:
-                pivots = {pivot: _sets(pa.table({"text": pa.array([text.as_py()])}))[0]}
-            both[i], union[i] = (int(x[0]) for x in Points([sets[i]]).similar(pivots[pivot], np.zeros(1, int)))
-        yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("doc_id"), batch.column("pivot"), pa.array(both), pa.array(union)], ["region", "doc_id", "pivot", "shared", "total"])
-
-
-def _shrink(members: DataFrame, sizes: DataFrame, percent: int, limit: int, work: tables.Workspace) -> tuple[DataFrame, DataFrame | None]:
-    """Measure regions of more than `limit` shingles against pivots until none is left; what is open still, and the links found."""
-    links, settled = None, members.select("region", F.lit(None).cast("long").alias("linked_to")).limit(0)
+def _measure(percent: int):
+    """Each document's distances from the pivots of its region, which arrive before it, and those pivots that it links to."""
+
+    def run(batches):
+        now, pivots = None, []
+        for batch in batches:
+            sets, doc = _sets(pa.Table.from_batches([batch])), batch.column("doc_id").to_numpy()
+            region, part = batch.column("region").to_numpy(), batch.column("part").to_numpy()
+            is_pivot = batch.column("is_pivot").to_numpy(zero_copy_only=False)
+            change = np.flatnonzero((region[1:] != region[:-1]) | (part[1:] != part[:-1])) + 1
+            rows, away, links = [], [], []
+            for a, b in zip([0, *change.tolist()], [*change.tolist(), len(batch)]):
+                if (region[a], part[a]) != now:
+                    now, pivots = (region[a], part[a]), []
+                own = np.arange(a, b)
+                pivots += [(doc[i], sets[i]) for i in own[is_pivot[a:b]]]
+                own = own[~is_pivot[a:b]]
+                if len(own):
+                    points = Points([sets[i] for i in own])
+                    both, union = np.array([points.similar(pivot, np.arange(len(own))) for _, pivot in pivots]).transpose(1, 2, 0)
+                    ids = np.array([i for i, _ in pivots])
+                    rows += own.tolist()
+                    away += (1 - both / union).tolist()
+                    links += [ids[near].tolist() for near in 100 * both >= percent * union]
+            if rows:
+                own = batch.select(["region", "doc_id", "text_key", "n"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(away, pa.list_(pa.float64())), pa.array(links, pa.list_(pa.int64()))], [*own.schema.names, "away", "links"])
+
+    return run
+
+
+def _cells(reach: float) -> Column:
+    """The cell of the nearest pivot, and each one before it that may hold a partner: no pivot there is over twice the reach farther."""
+    home = (F.array_position("away", F.array_min("away")) - 1).cast("int")
+    return F.filter(F.sequence(F.lit(0), home), lambda k: (k == home) | (F.get("away", k) <= F.array_min("away") + 2 * reach))
+
+
+def _divide(members: DataFrame, percent: int, limit: int, work: tables.Workspace) -> tuple[DataFrame, DataFrame | None]:
+    """Divide regions of more than `limit` shingles until each fits a task; the new members, and the links found on the way.
+
+    Where pivots can't part a region (its documents are about equally far from each other), it is cut into
+    blocks, and every two blocks meet in a region of their own. That takes many tasks, but no large one.
+    """
+    reach, key, links = 1 - percent / 100 + 1e-9, ["region", "doc_id", "text_key"], None
+    turn = F.xxhash64("doc_id", "text_key")
+    # any pivots do: the first by hash of each eighth, which is found without gathering a region
+    pivots = F.array_compact(F.array(*(F.min(F.when(F.pmod(turn, F.lit(PIVOTS)) == k, F.struct(turn.alias("turn"), "doc_id", "text_key"))) for k in range(PIVOTS))))
+    members = members.withColumn("whole", F.lit(False))
     while True:
-        totals = work.store(members.groupBy("region").agg(F.sum("n").alias("total"), F.count("*").alias("docs"), F.min(F.struct("linked", F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot")).where((F.col("total") > limit) & (F.col("docs") > 2)))
-        if totals.isEmpty():
+        large = work.store(
+            members.where("NOT whole").groupBy("region").agg(F.sum("n").alias("total"), F.count("*").alias("docs"), pivots.alias("pivots"))
+            .where((F.col("total") > limit) & (F.col("docs") > 2)).withColumn("parts", F.ceil(F.col("total") / limit).cast("int"))
+        )
+        if large.isEmpty():
             return members, links
-        large = members.join(totals.select("region", "pivot"), "region")
-        pivots = members.join(totals.select("region", F.col("pivot").alias("doc_id")), ["region", "doc_id"]).select("region", F.col("text").alias("pivot_text"))
-        measured = work.store(large.join(pivots, "region").select("region", "doc_id", "pivot", "text", "pivot_text").mapInArrow(_measure, "region long, doc_id long, pivot long, shared long, total long"))
-        near = F.col("shared") * 100 >= F.col("total") * percent
-        found = measured.where(near).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+        rows = members.where("NOT whole").join(large.select("region", "parts"), "region")
+        chosen = large.select("region", F.explode("pivots").alias("p")).select("region", "p.doc_id", "p.text_key")
+        everywhere = rows.join(chosen, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("is_pivot", F.lit(True))
+        measured = work.store(
+            rows.withColumn("part", F.pmod(turn, F.col("parts")).cast("int")).withColumn("is_pivot", F.lit(False)).unionByName(everywhere)
+            .repartition("region", "part").sortWithinPartitions("region", "part", F.desc("is_pivot"), "doc_id", "text_key")
+            .select(*key, "n", "text", "part", "is_pivot")
+            .mapInArrow(_measure(percent), "region long, doc_id long, text_key long, n int, away array<double>, links array<long>")
+        )
+        found = measured.select(F.col("doc_id").alias("a"), F.explode("links").alias("b")).where("a != b")
         links = found if links is None else links.unionAll(found)
-        # documents linked to the pivot go on only if one that isn't may be near them
-        away = F.lit(1.0) - F.col("shared") / F.col("total")
-        open_ = measured.where(~near).groupBy("region").agg(F.min(away).alias("nearest"))
-        stay = measured.join(open_, "region").where((F.col("doc_id") != F.col("pivot")) & (~near | (away >= F.col("nearest") - (1 - percent / 100) - 1e-9))).select("region", "doc_id", near.alias("near_pivot"))
-        rest = members.join(totals, "region", "left_anti")
-        again = members.join(stay, ["region", "doc_id"]).withColumn("linked", F.col("linked") | F.col("near_pivot")).drop("near_pivot")
-        members = work.store(rest.unionByName(again))
+
+        # a document goes on unless it is a pivot, or all that may be near it link to one pivot, as it does
+        beyond = F.array(*(F.min(F.when(F.get("away", F.lit(k)) > reach, F.get("away", F.lit(k)))) for k in range(PIVOTS)))
+        enclosed = F.exists(F.arrays_zip("away", "beyond"), lambda p: F.coalesce((p["away"] <= reach) & (p["beyond"].isNull() | (p["away"] + reach < p["beyond"])), F.lit(False)))
+        onward = work.store(
+            measured.join(measured.groupBy("region").agg(beyond.alias("beyond")), "region")
+            .where((F.array_min("away") > 0) & ~enclosed).select(*key, "n", _cells(reach).alias("cells"))
+        )
+        size = onward.select("region", "n", F.explode("cells").alias("cell")).groupBy("region", "cell").agg(F.sum("n").alias("n"))
+        size = size.groupBy("region").agg(F.max("n").alias("largest"), F.sum("n").alias("all"))
+        plan = onward.groupBy("region").agg(F.sum("n").alias("left")).join(size, "region").join(large.select("region", "total"), "region").select(
+            "region", ((F.col("largest") * 2 <= F.col("total")) & (F.col("all") <= F.col("total"))).alias("parted"), F.ceil(F.col("left") * 2 / limit).cast("int").alias("blocks")
+        )
+        block = F.pmod(turn, F.col("blocks")).cast("int")
+        others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+        meetings = F.transform(others, lambda k: F.least(k, block).cast("long") * F.col("blocks") + F.greatest(k, block))
+        placed = onward.join(plan, "region").select(*key, (~F.col("parted")).alias("cut"), F.explode(F.when(F.col("parted"), F.col("cells").cast("array<long>")).otherwise(meetings)).alias("cell"))
+        again = members.where("NOT whole").join(placed, key).withColumn("region", F.xxhash64("region", "cell")).withColumn("whole", F.col("cut")).drop("cut", "cell")
+        members = work.store(members.join(large.select("region", F.lit(True).alias("divided")), "region", "left").where(F.col("whole") | F.col("divided").isNull()).drop("divided").unionByName(again))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 75, region: int = REGION) -> DataFrame:
@@ -198,8 +256,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, region: int = REGION) -
     get no component; rows that repeat one `doc_id` with different texts link through it. Other columns are left out.
     """
     work = tables.Workspace(docs.sparkSession, "near-copies")
-    signed = work.store(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, n int, set_a long, set_b long, marks binary"))
-    one = work.store(signed.where("doc_id IS NOT NULL AND n > 0").groupBy("set_a", "set_b", "n", "marks").agg(F.min("doc_id").alias("doc_id")))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    signed = work.store(keyed.mapInArrow(_sign, "doc_id long, text_key long, n int, set_a long, set_b long, marks binary"))
+    one = work.store(
+        signed.where("doc_id IS NOT NULL AND n > 0").groupBy("set_a", "set_b", "n", "marks").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+        .select("set_a", "set_b", "n", "marks", "first.*")
+    )
     bands = one.select("doc_id", "marks").mapInArrow(_bands, "doc_id long, band long")
     shared = work.store(bands.groupBy("band").agg(F.count("*").alias("docs")).where("docs > 1").select("band"))
     near = (
@@ -208,11 +270,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, region: int = REGION) -
         .mapInArrow(_near_in_bands, "a long, b long")
     )
     regions = components(near, work).select(F.col("a").alias("doc_id"), F.col("b").alias("region"))
-    members = docs.select("doc_id", "text").join(regions.join(one.select("doc_id", "n"), "doc_id").hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]).withColumn("linked", F.lit(False))
-    members = work.store(members)
-    members, links = _shrink(members, members, percent, region, work)
+    points = regions.join(one.select("doc_id", "text_key", "n"), "doc_id")
+    members = work.store(keyed.join(points.hint("shuffle_hash"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]))
+    members, links = _divide(members, percent, region, work)
     exact = members.repartition("region").sortWithinPartitions("region", "doc_id").select("region", "doc_id", "text").mapInArrow(_join(percent), "a long, b long")
-    exact = work.store(exact if links is None else components(exact.unionAll(links), work))
+    exact = components(exact if links is None else exact.unionAll(links), work)
     return (
         signed.join(one.select("set_a", "set_b", "n", F.col("doc_id").alias("point")), ["set_a", "set_b", "n"], "left")
         .join(exact.select(F.col("a").alias("point"), "b"), "point", "left")

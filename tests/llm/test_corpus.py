@@ -265,3 +265,19 @@ def test_pipeline_keeps_one_of_each_text(spark, data_root):
     assert max(texts.values()) == 1
     ids = corpus_pipeline.run(spark, folder)
     assert {(r.doc_id, r.text_sha256) for r in ids.collect()} == {(r.doc_id, r.d) for r in kept.select("doc_id", F.sha2("text", 256).alias("d")).collect()}
+
+
+def test_large_regions_are_divided(spark):
+    """Texts made up around a few templates: some link, some are just too far, so pivots part them or blocks must."""
+    rng = random.Random(11)
+    rows = []
+    for template in [_words(rng, 120) for _ in range(3)]:
+        for _ in range(40):
+            own = template.copy()
+            for i in rng.sample(range(24), rng.choice([1, 2, 4, 8])):  # five shingles change with each word
+                own[i * 5] = "".join(rng.choices(SYLLABLES, k=6))
+            rows.append((len(rows), " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, *divided = ({tuple(r) for r in near_copies.near_copy_groups(docs, region=n).collect()} for n in (near_copies.REGION, 3000, 400))
+    assert len({r[2] for r in whole}) > 3
+    assert divided == [whole, whole]
