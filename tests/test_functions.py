@@ -67,7 +67,7 @@ VALIDATION_CASES = [
         ("bank", json.dumps({"swift": "DEUTDEFF500", "routing_number": "123456789", "account_number": "12 34"}), True),
         ("bank", json.dumps({"swift": "DEUTDE"}), False),
         ("document", json.dumps({"size": 10, "mime_type": "application/pdf"}), True),
-        ("document", json.dumps({"size": 1.5}), False),
+        ("document", json.dumps({"size": 1.5}), False), ("document", json.dumps({"size": True}), False),
         ("email", "", True), ("email", None, True), ("signature", "anything", True), ("EMAIL", "nope", True),
 ]
 

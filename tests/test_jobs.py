@@ -180,3 +180,18 @@ def test_streams_equal_batch_after_restarts(spark, odd):
     stored = st.stored_changes(spark, out2).select("seq").collect()
     expected = ch.dedup_feed(read_table(spark, odd, "field_changes")).select("seq").collect()
     assert sorted(r[0] for r in stored) == sorted(r[0] for r in expected)
+
+
+def test_deliveries_stream_in_any_order(spark, odd):
+    """Later deliveries come first and the run stops half-way; what is kept equals one pass over all."""
+    deliveries, auth = read_table(spark, odd, "webhook_deliveries"), read_table(spark, odd, "webhook_auth")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ckpt = (os.path.join(root, name) for name in ("landing", "out", "checkpoint"))
+    middle = deliveries.approxQuantile("seq", [0.3, 0.6], 0)
+    for part in (F.col("seq") > middle[1], F.col("seq") <= middle[0], F.col("seq").between(middle[0] + 1, middle[1])):
+        deliveries.where(part).coalesce(1).write.mode("append").parquet(landing)
+        st.dedup_deliveries(spark, landing, auth, out, ckpt, max_files=1)  # resumes where the last run stopped
+    accepted = dv.classify_deliveries(deliveries, auth).where("label = 'accepted'")
+    expected, got = dv.dedup_by_content(accepted), st.stored_kept_deliveries(spark, out)
+    assert got.columns == expected.columns and expected.count() > 0
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
