@@ -281,3 +281,12 @@ def test_large_regions_are_divided(spark):
     whole, *divided = ({tuple(r) for r in near_copies.near_copy_groups(docs, region=n).collect()} for n in (near_copies.REGION, 3000, 400))
     assert len({r[2] for r in whole}) > 3
     assert divided == [whole, whole]
+
+
+def test_texts_of_one_document_link_through_it(spark):
+    rng = random.Random(12)
+    a, b = _words(rng, 80), _words(rng, 80)
+    rows = [(5, " ".join(a)), (5, " ".join(b)), (5, None), (7, " ".join([*a, "more"])), (8, " ".join([*b, "more"])), (9, "alone")]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {(5, 5), (7, 5), (8, 5), (9, 9)}
