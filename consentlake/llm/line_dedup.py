@@ -1,100 +1,73 @@
 """Remove groups of lines that repeat across documents.
 
-A rolling hash over neighbouring lines decides where a text is cut into chunks. The cuts depend
-on the lines alone, so a repeated block is cut alike wherever it stands. Of equal chunks of two
-lines or more the first stays, in order of document id and place.
+A window of two lines moves over every text, and equal windows are found over all documents. A
+repeated block of two lines or more consists of such windows, so it goes as a whole wherever it
+stands, whatever is around it. The first stays, in order of document id and place.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake.llm import tables
-from consentlake.llm.text import RangeHash, byte_values, mix, text_slices
+from consentlake.llm.text import text_slices
 
 
-def line_chunks(data: np.ndarray, at: np.ndarray, rolling: int, mean: int):
-    """First byte of each line (a last entry closes), each text's first line, and each chunk's first line and text."""
+def text_lines(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of each line (a last entry closes), each text's first line, and each line's text."""
     starts = np.union1d(np.flatnonzero(data == 10) + 1, at[:-1])
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
-    text = np.searchsorted(at, starts, "right") - 1
-    stripped = ends - (data[ends - 1] == 10)
-    lines = RangeHash(byte_values(data))(starts, stripped)
-    first_line = np.searchsorted(starts, at)
-    # a chunk ends after a line when the hash of that line and the ones before it says so
-    at_line = np.arange(len(starts)) + 1
-    window = RangeHash(lines)(np.maximum(at_line - rolling, first_line[text]), at_line)
-    cut = np.ones(len(starts), bool)
-    cut[1:] = (mix(window[:-1]) % np.uint64(mean) == 0) | (text[1:] != text[:-1])
-    return np.append(starts, len(data)), first_line, np.flatnonzero(cut), text
-
-
-def _chunks(rolling: int, mean: int, content: bool):
+    return np.append(starts, len(data)), np.searchsorted(starts, at), np.searchsorted(at, starts, "right") - 1
+
+
+def _windows(rolling: int):
     def run(batches):
         for rows, data, at in text_slices(batches):
-            if not len(data):
+            starts, first_line, text = text_lines(data, at)
+            first = np.flatnonzero(text[rolling - 1 :] == text[: max(0, len(text) - rolling + 1)])
+            if not len(first):
                 continue
-            starts, first_line, first, text = line_chunks(data, at, rolling, mean)
-            last = np.append(first[1:], len(text))
-            many = np.flatnonzero(last - first > 1)
-            first, last = first[many], last[many]
-            begin, end = starts[first], starts[last]
+            begin, end = starts[first], starts[first + rolling]
             end = end - (data[end - 1] == 10)
-            raw = data.tobytes()
-            out = {"doc_id": rows.column("doc_id").take(pa.array(text[first]))}
-            if content:
-                out["line"] = pa.array((first - first_line[text[first]]).astype(np.int32))
-                out["chunk"] = pa.array([raw[a:b] for a, b in zip(begin, end)], pa.binary())
-            yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
+            raw, own = data.tobytes(), rows.select(["doc_id", "text_key"]).take(pa.array(text[first]))
+            digest = [blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
+            line = (first - first_line[text[first]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(line), pa.array(digest, pa.binary())], ["doc_id", "text_key", "line", "digest"])
 
     return run
 
 
-def remove_repeated_lines(docs: DataFrame, rolling: int = 2, mean: int = 4) -> DataFrame:
-    """Take out every chunk of two or more lines whose bytes are those of an earlier chunk.
+def remove_repeated_lines(docs: DataFrame, rolling: int = 2) -> DataFrame:
+    """Take out every block of `rolling` lines or more that stands earlier in the same or another document.
 
-    Chunks have `mean` lines on average and are cut by a hash over `rolling` lines. Gives `doc_id`, `n_lines`,
-    `n_removed` (lines) and `kept` (text). A null text has no lines; an empty one neither. Rows without `doc_id`
-    stay whole; rows that repeat one `doc_id` keep or lose the same chunks. Other columns are left out.
+    Gives `doc_id`, `n_lines`, `n_removed` (lines) and `kept` (text). A null text has no lines; an empty one neither.
+    Windows are equal if their 128-bit digests are. One that overlaps its own first occurrence stays. Rows without
+    `doc_id` stay whole; rows equal in `doc_id` and text keep or lose the same lines. Other columns are left out.
     """
-    keyed = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
-    work = tables.Workspace(docs.sparkSession, "lines")
-    chunks = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(_chunks(rolling, mean, True), "doc_id long, line int, chunk binary")
-    repeated = work.store(
-        chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select(F.sha2("chunk", 256).alias("digest"), "first")
-    )  # chunks are compared byte for byte here; the digest only carries the answer back
-    gone = work.store(
-        chunks.select("doc_id", "line", F.sha2("chunk", 256).alias("digest")).join(repeated, "digest")
-        .where(F.struct("doc_id", "line") > F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    )
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    work, place = tables.Workspace(docs.sparkSession, "lines"), F.struct("doc_id", "text_key", "line")
+    windows = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_windows(rolling), "doc_id long, text_key long, line int, digest binary")
+    repeated = work.store(windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")) & (F.col("line") < F.col("first.line") + rolling)
+    gone = work.store(windows.join(repeated, "digest").where(~overlaps).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines")))
 
     def cut(batches):
         for rows, data, at in text_slices(batches):
-            if len(data):
-                starts, first_line, first, _ = line_chunks(data, at, rolling, mean)
-            else:
-                starts, first_line, first = np.zeros(1, int), np.zeros(len(at), int), np.zeros(0, int)
-            after = np.append(first, len(starts) - 1)
+            starts, first_line, _ = text_lines(data, at)
             raw, kept, removed = data.tobytes(), [], []
             for i, lines in enumerate(rows.column("lines").to_pylist()):
-                a, pieces, n = at[i], [], 0
-                for line in sorted(lines or ()):
-                    k = first_line[i] + line
-                    end = after[np.searchsorted(after, k, "right")] if k < first_line[i + 1] else k
-                    if end > k:
-                        pieces.append(raw[a : starts[k]])
-                        a, n = starts[end], n + int(end - k)
-                kept.append(b"".join([*pieces, raw[a : at[i + 1]]]).decode())
-                removed.append(n)
+                out = {first_line[i] + line + k for line in lines or () for k in range(rolling)}
+                left = [raw[starts[k] : starts[k + 1]] for k in range(first_line[i], first_line[i + 1]) if k not in out] if out else [raw[at[i] : at[i + 1]]]
+                kept.append(b"".join(left).decode())
+                removed.append(len(out))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(first_line)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_removed", "kept"])
 
-    return keyed.select("doc_id", "text").join(gone.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, "doc_id long, n_lines long, n_removed long, kept string")
+    return keyed.join(gone.hint("shuffle_hash"), ["doc_id", "text_key"], "left").mapInArrow(cut, "doc_id long, n_lines long, n_removed long, kept string")
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

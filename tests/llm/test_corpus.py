@@ -149,6 +149,23 @@ def test_repeated_lines_go_wherever_they_stand(spark):
     assert (found[3].n_lines, found[3].kept, found[4].kept, found[5].kept) == (0, "", "", "alone")
 
 
+def test_short_repeated_blocks_of_lines_go_whole(spark):
+    """Made-up blocks of 2 to 8 lines between lines that stand nowhere else."""
+    rng = random.Random(13)
+    line = lambda: " ".join(_words(rng, 6))
+    blocks, rows = [[line() for _ in range(n)] for n in range(2, 9) for _ in range(5)], []
+    for i, block in enumerate(blocks * 2):
+        rows.append((i, "\n".join([f"before {i}", *block, f"after {i}"])))
+    parts = [(1000 + i, f"start {i}\n" + "\n".join(block[1:3]) + f"\nend {i}") for i, block in enumerate(blocks) if len(block) > 3]
+    rows += [*parts, (2000, "same\nsame\nsame\nsame"), (2001, "\nempty first line\n")]
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    n = len(blocks)
+    assert all(found[i].kept == rows[i][1] for i in range(n))
+    assert all((found[i + n].kept, found[i + n].n_removed) == (f"before {i + n}\nafter {i + n}", len(b)) for i, b in enumerate(blocks))
+    assert all((found[i].kept, found[i].n_removed) == (f"start {i - 1000}\nend {i - 1000}", 2) for i, _ in parts)
+    assert (found[2000].kept, found[2001].kept) == ("same\nsame\n", rows[-1][1])
+
+
 def test_benchmark_items_are_found_in_long_texts(spark):
     rng = random.Random(2)
     items = [(i, " ".join(_words(rng, 20 + i))) for i in range(30)]
