@@ -1,9 +1,8 @@
 """Find documents that contain test items, by size-partitioned MinHash containment.
 
-Items are divided by the number of their word shingles. Each partition signs its items with as
-many minimum hashes as it needs, and looks at documents through windows twice the size of its
-largest item, so that a short item stands out in a long document. An item whose minimum
-shingles are mostly in one window is a candidate; exact shingle containment decides.
+Items are divided by the number of their word shingles, and a document is compared only with
+partitions whose items it is long enough to contain. An item is a candidate if the document has
+enough of its minimum shingles, together or apart; exact shingle containment decides.
 """
 
 from __future__ import annotations
@@ -31,35 +30,32 @@ def _item_shingles(batches):
 
 @dataclass
 class Items:
-    """Test items of one pass: their shingle sets, and a sorted table of the minimum shingles with item and hash number."""
+    """Test items of one pass: their shingle sets, and a sorted table of the minimum shingles with their items."""
 
     ids: np.ndarray
     sets: list[np.ndarray]
 
     def __post_init__(self):
         # partitions by size: up to 16, 32, 64, ... shingles
-        self.width = np.array([max(16, 1 << (len(s) - 1).bit_length()) for s in self.sets])
+        self.least_size = np.array([1 if len(s) <= 16 else (1 << (len(s) - 1).bit_length() - 1) + 1 for s in self.sets])
         seeds = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
         least = [s[np.argmin(mix(s[:, None] ^ seeds), 0)] for s in self.sets]
-        signature, item, turn = np.array(least).ravel(), np.repeat(np.arange(len(least)), SIGNATURE), np.tile(np.arange(SIGNATURE), len(least))
+        signature, item = np.array(least).ravel(), np.repeat(np.arange(len(least)), SIGNATURE)
         order = np.argsort(signature, kind="stable")
-        self.signature, self.item, self.turn = signature[order], item[order], turn[order]
+        self.signature, self.item = signature[order], item[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[self.signature >> np.uint64(44)] = True
 
-    def candidates(self, found: np.ndarray, least: float) -> np.ndarray:
-        """Items of which a share of `least` of the minimum hashes lies in one window of a document's shingles."""
-        place = np.flatnonzero(self.present[found >> np.uint64(44)])
-        first, last = (np.searchsorted(self.signature, found[place], side) for side in ("left", "right"))
+    def candidates(self, found: np.ndarray, similarity: float) -> np.ndarray:
+        """Items of which a document's shingles may hold a share of `similarity`, by their minimum hashes."""
+        own = np.unique(found[self.present[found >> np.uint64(44)]])
+        first, last = (np.searchsorted(self.signature, own, side) for side in ("left", "right"))
         n = last - first
-        if not n.sum():
-            return np.empty(0, np.int64)
-        entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
-        item, turn = self.item[entry], self.turn[entry]
-        step = np.repeat(place, n) // self.width[item]  # windows overlap by half: each place is in two
-        keys = np.concatenate([np.stack([item, step + k, turn], 1) for k in (0, 1)])
-        windows, hits = np.unique(np.unique(keys, axis=0)[:, :2], axis=0, return_counts=True)
-        return np.unique(windows[hits >= least * SIGNATURE, 0])
+        # an entry is one hash of one item, and each shingle is looked up once: no hash counts twice
+        item = self.item[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)]
+        items, hits = np.unique(item[self.least_size[item] * similarity <= len(found)], return_counts=True)
+        # far below the similarity asked for, so that chance in the signature hides no item
+        return items[hits >= similarity / 2 * SIGNATURE]
 
 
 def find_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -93,8 +89,7 @@ def _search(block, similarity: float):
             out = []
             for i in some.tolist():
                 own = found[to[i] : to[i + 1]]
-                # far below the similarity asked for, so that chance in the signature hides no item
-                for item in items.candidates(own, similarity / 2).tolist():
+                for item in items.candidates(own, similarity).tolist():
                     n = len(items.sets[item])
                     shared = int(np.isin(items.sets[item], own).sum())
                     if shared >= similarity * n:

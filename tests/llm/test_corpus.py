@@ -175,6 +175,18 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(i, i, 1.0) for i, _ in items}
 
 
+def test_benchmark_items_are_found_in_parts(spark):
+    """Each item stands in distant parts of a long text; shingles across the gaps are missing."""
+    rng = random.Random(14)
+    items, rows = [(i, _words(rng, 59 if i < 20 else 120)) for i in range(40)], []
+    for i, words in items:
+        size = -(-len(words) // (3 if i < 20 else 4))
+        parts = [" ".join(words[k : k + size]) for k in range(0, len(words), size)]
+        rows.append((i, " ".join(x for part in parts for x in (" ".join(_words(rng, 1500)), part))))
+    found = decontamination.find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.n_shingles - r.n_found) for r in found.collect()} == {(i, i, 8 if i < 20 else 12) for i, _ in items}
+
+
 def test_languages_and_texts_without_letters(spark):
     rng = random.Random(4)
     word = {"aa": "ka ki ku ta ti".split(), "bb": "ob eb ub or er".split(), "cc": "szy chr prz trz".split()}
