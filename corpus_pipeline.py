@@ -1,41 +1,51 @@
 """Prepare a text corpus for training: from raw documents to token ids.
 
-Each stage takes what the one before kept. All but the last return the columns of `documents`;
-rows without `doc_id` pass the filters, since nothing can be decided about them, and rows that
-repeat a `doc_id` stay or go together.
+Each stage takes what the one before kept. All but the last return the columns of `documents`.
+They decide about every row by itself, also where rows have no `doc_id` or share one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consentlake.llm import decontamination, exact_dedup, language, near_copies, pieces, tables
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` without the rows whose `doc_id` is in what `find` returns; it gets them with an id for each row."""
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        # numbered in the order of their ids, those without one last; the place read from only parts equal rows
+        order = F.col("doc_id").asc_nulls_last(), F.xxhash64("row.text"), F.col("place")
+        numbered = rows.withColumn("place", F.monotonically_increasing_id()).orderBy(*order).select(F.monotonically_increasing_id().alias("doc_id"), "row")
+        rows = tables.Workspace(docs.sparkSession, "rows").store(numbered)
+    gone = find(rows.select("doc_id", *(F.col("row")[c].alias(c) for c in docs.columns if c != "doc_id")))
+    return rows.join(gone.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a text in any language: null, empty, or without a single letter."""
     model = language.fit_languages(docs.where(~tables.held_out(F.col("doc_id"))))
-    return _without(docs, language.label_languages(docs, model).where(F.col("lang_pred") == language.UNKNOWN))
+    return _without(docs, lambda rows: language.label_languages(rows, model).where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, the longest stays."""
-    return _without(docs, exact_dedup.find_copies(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: exact_dedup.find_copies(rows).where(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays."""
-    return _without(docs, near_copies.near_copy_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+    return _without(docs, lambda rows: near_copies.near_copy_groups(rows).where(F.col("doc_id") != F.col("component_id")))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, decontamination.find_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda rows: decontamination.find_contaminated(rows, items))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -296,6 +296,20 @@ def test_pipeline_keeps_one_of_each_text(spark, data_root):
     assert {(r.doc_id, r.text_sha256) for r in ids.collect()} == {(r.doc_id, r.d) for r in kept.select("doc_id", F.sha2("text", 256).alias("d")).collect()}
 
 
+def test_pipeline_decides_row_by_row(spark, tmp_path):
+    """Made-up rows that share an id, with equal or different texts, and rows without one."""
+    rng = random.Random(15)
+    a, b, c, d, e, item = (" ".join(_words(rng, 80)) for _ in range(6))
+    kept = [(1, a), (2, b), (3, c), (None, d), (4, f"{e} more")]
+    gone = [(1, a), (3, b), (None, d), (None, f"{c} more"), (None, e), (None, f"some words {item}"), (3, item), (None, "12 -"), (1, None)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(*r, "aa") for r in kept + gone], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(kept)
+
+
 def test_large_regions_are_divided(spark):
     """Texts made up around a few templates: some link, some are just too far, so pivots part them or blocks must."""
     rng = random.Random(11)
