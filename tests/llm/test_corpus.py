@@ -249,6 +249,27 @@ def test_secrets_are_told_from_other_numbers(spark):
     assert set(judged) == set(range(200)) and all((judged[i] > 0.5) == bool(i % 2) for i in range(150, 200))
 
 
+def test_secrets_of_any_form_are_found_by_their_name(spark):
+    rng = random.Random(16)
+    token = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    forms = [lambda: f'token = "{token(40)}"', lambda: f"paid with {rng.randrange(10**15, 10**16)}", lambda: f"password: {''.join(rng.choices('abcdefgh', k=8))}", lambda: f"call 0{rng.randrange(10**11, 10**12)}"]
+    learn = [(i, forms[i % 4]()) for i in range(100)]  # made-up credentials, card-like numbers and telephones
+    cases = {  # made-up credentials: text, then value and place
+        200: ('log in with password = "hunter2" today', "hunter2", 5),
+        201: ('password = "Blue-Horse!42"', "Blue-Horse!42", 2),
+        202: ("API_KEY=QwErTyUiOpAsDfGh next", "QwErTyUiOpAsDfGh", 0),
+        203: ("a  b\nDB_PASSWORD: 'two  words' c", "two  words", 3),
+        204: ('{"secret_key": "x#1"}', "x#1", 1),
+        205: ("my passphrase: zebra, then more", "zebra", 2),
+    }
+    texts = [*learn, *((i, c[0]) for i, c in cases.items()), (300, 'pass = "p!" and token = "q q" and secret = "r"'), (301, 'password = ""')]
+    found = secrets.with_features(secrets.find_candidates(spark.createDataFrame(texts, "doc_id long, text string")))
+    forest = secrets.fit_forest(found.where("doc_id < 100").withColumn("label", secrets.label_by_format()))
+    rows = secrets.judge(found, forest).where("doc_id >= 200").collect()
+    assert {(r.doc_id, r.token, r.word) for r in rows} == {(i, *c[1:]) for i, c in cases.items()} | {(300, "p!", 2), (300, "q q", 6), (300, "r", 11)}
+    assert len(rows) == len(cases) + 3 and all(r.score > 0.5 for r in rows)
+
+
 def test_pieces_decode_to_the_exact_text(docs, texts):
     path = pieces.default_model()
     odd = [(900, "▁ literal ▁▁ mark"), (901, "\x00\x01 tab\tend "), (902, "😀" * 40)]
