@@ -18,6 +18,7 @@ from consentlake.llm.text import mix
 
 SLOTS = 4
 DIGESTS_PER_PART = 100_000
+BATCH = 4_096  # digests probed at once; the filter answers for all before them
 
 
 class CuckooFilter:
@@ -93,8 +94,9 @@ class DigestIndex:
 
     def insert(self, digests: list[bytes]) -> np.ndarray:
         """Add digests in order; True where an equal one was live before it."""
-        if not digests:
-            return np.zeros(0, bool)
+        return np.concatenate([np.zeros(0, bool), *(self._insert(digests[k : k + BATCH]) for k in range(0, len(digests), BATCH))])
+
+    def _insert(self, digests: list[bytes]) -> np.ndarray:
         keys = self.keys(digests)
         first = np.zeros(len(keys), bool)
         first[np.unique(keys, return_index=True)[1]] = True

@@ -138,6 +138,15 @@ def test_digest_index_grows_and_forgets():
     assert index.contains(digests).tolist() == [False] * 1000 + [True] * 4000
 
 
+def test_filter_answers_for_digests_before(monkeypatch):
+    digests, hits = [hashlib.sha256(b"%d" % i).digest() for i in range(10_000)], []
+    contains = exact_dedup.CuckooFilter.contains
+    monkeypatch.setattr(exact_dedup.CuckooFilter, "contains", lambda self, keys: hits.append(contains(self, keys)) or hits[-1])
+    known = exact_dedup.DigestIndex(20_000).insert(digests * 2)
+    assert known.tolist() == [False] * 10_000 + [True] * 10_000
+    assert np.concatenate(hits)[-7_000:].all() and np.concatenate(hits)[:10_000].mean() < 0.01
+
+
 def test_repeated_lines_go_wherever_they_stand(spark):
     rng = random.Random(1)
     block = [" ".join(_words(rng, 6)) for _ in range(40)]
