@@ -43,4 +43,4 @@ def customer_shared_values(connections: DataFrame) -> DataFrame:
     return entries.join(names, "seq").select(
         "seq", "service_pos", F.coalesce("pos", F.lit(0)).alias("shared_pos"), "connection_id", "company_user_id", "company_name",
         "service_link_id", "service_name", "service_code", "entry.slug", "entry.value", "pending_consent",
-    )
+    )

@@ -155,7 +155,7 @@ def apply_document_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     folded = edits.groupBy(F.col("document_id").alias("id")).agg(
         latest("status", "status"), latest("name", "update"), latest("description", "update"), latest("metadata", "update"),
         F.bool_or(F.col("action") == "delete").alias("deleted"), F.count("*").alias("n_edits"),
-    )
+    )
     current = [F.coalesce(f"new_{c}", c).alias(c) for c in ("status", "name", "description", "metadata")]
     return docs.join(folded, "id", "left").where(~F.coalesce("deleted", F.lit(False))).select("id", *current, F.coalesce("n_edits", F.lit(0)).alias("n_edits"))
 

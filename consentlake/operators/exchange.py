@@ -22,6 +22,12 @@ from consentlake.sources.tables import LISTING_POS
 IDENTITY_COLUMNS = ("user_id", "person_id", "person_user_id", "display_name", "connected_at", "customer_type", "share_code")
 DOCUMENT_KINDS = ("document", "agreement", "subscription")
 CONTRACT_KINDS = ("agreement", "subscription")
+PAYLOAD_KINDS = ("json", "file")
+
+
+def is_one_of(column: str, values: tuple[str, ...]) -> Column:
+    """True or false, never null: null is none of the values."""
+    return F.coalesce(F.col(column).isin(*values), F.lit(False))
 
 
 def enrich_identity(details: DataFrame, listing: DataFrame, columns=IDENTITY_COLUMNS) -> DataFrame:
@@ -78,15 +84,14 @@ def attest_claims(claims: DataFrame, attestations: DataFrame) -> DataFrame:
     ``claims``: (signin_id, claim, value); ``attestations``: (signin_id, claim, salt, hash), a
     salted SHA-256 of the attested value in lower-case hex. A claim whose salt or hash is missing or
     empty is not_attested; any other hash than the value's own is a mismatch, whatever it looks like.
+    Every claim row is judged by its own value, also where a sign-in sends one claim twice.
     """
     a = attestations.dropDuplicates(["signin_id", "claim"])
     j = claims.join(a, ["signin_id", "claim"], "left")
     complete = F.coalesce((F.col("salt") != "") & (F.col("hash") != ""), F.lit(False))
     match = F.sha2(F.concat(F.col("salt"), F.col("value")), 256) == F.col("hash")
     status = F.when(~complete | F.col("value").isNull(), "not_attested").when(match, "verified").otherwise("mismatch")
-    return j.select("signin_id", "claim", status.alias("status")).join(claims, ["signin_id", "claim"]).select(
-        "signin_id", "claim", "status", F.when(F.col("status") != "mismatch", F.col("value")).alias("value")
-    )
+    return j.select("signin_id", "claim", status.alias("status"), F.when(status != "mismatch", F.col("value")).alias("value"))
 
 
 def bind_flow_runs(requests: DataFrame, definitions: DataFrame, connections: DataFrame) -> DataFrame:
@@ -190,11 +195,11 @@ def prepare_documents(requests: DataFrame, recipients: DataFrame) -> DataFrame:
     """
     r = requests.join(recipients.select("item_id", "share_code", "public_key", F.col("reject").alias("_rr")), requests["id"] == F.col("item_id"), "left")
     has_target = F.coalesce(F.col("person_user_id").isNotNull(), F.lit(False))
-    contract = F.col("kind").isin(*CONTRACT_KINDS) | flag("requires_signature") | flag("requires_acceptance")
+    contract = is_one_of("kind", CONTRACT_KINDS) | flag("requires_signature") | flag("requires_acceptance")
     private = flag("is_private")
     reject = (
-        F.when(~F.col("payload_kind").isin("json", "file"), "unsupported_payload_kind")
-        .when(~F.col("kind").isin(*DOCUMENT_KINDS), "unsupported_kind")
+        F.when(~is_one_of("payload_kind", PAYLOAD_KINDS), "unsupported_payload_kind")
+        .when(~is_one_of("kind", DOCUMENT_KINDS), "unsupported_kind")
         .when(contract & ~has_target, "contract_needs_target")
         .when(private & ~has_target, "private_needs_target")
         .when(has_target & F.col("_rr").isNotNull(), F.col("_rr"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentlake.functions.parse import first_non_empty
-from consentlake.operators.exchange import CONTRACT_KINDS, DOCUMENT_KINDS, resolve_recipients
+from consentlake.operators.exchange import CONTRACT_KINDS, DOCUMENT_KINDS, PAYLOAD_KINDS, is_one_of, resolve_recipients
 from consentlake.operators.protect import decrypt_wrappers, encrypt_column
 
 # Extension of each media type that a document for everyone may have.
@@ -49,14 +49,13 @@ def judge_requests(requests: DataFrame, connections: DataFrame, public_keys: Dat
         (F.col("connection_id").isNotNull() | F.col("person_user_id").isNotNull() | F.coalesce(F.col("share_code") != "", F.lit(False))).alias("targeted"),
         F.coalesce(F.greatest("is_private", "requires_signature", "requires_acceptance"), F.lit(False)).alias("personal"),
         F.when(is_file, F.col("file_bytes").isNotNull()).otherwise(F.col("json_value").isNotNull()).alias("has_payload"),
-    )
-    known = lambda column, values: F.coalesce(F.col(column).isin(*values), F.lit(False))
+    )
     reject = (
-        F.when(~known("kind", DOCUMENT_KINDS), "unsupported_kind")
-        .when(~known("payload_kind", ("json", "file")), "unsupported_payload_kind")
+        F.when(~is_one_of("kind", DOCUMENT_KINDS), "unsupported_kind")
+        .when(~is_one_of("payload_kind", PAYLOAD_KINDS), "unsupported_payload_kind")
         .when(~F.col("has_payload"), "missing_payload")
         .when(F.col("targeted"), F.col("reject"))
-        .when(F.col("personal") | known("kind", CONTRACT_KINDS), "needs_recipient")
+        .when(F.col("personal") | is_one_of("kind", CONTRACT_KINDS), "needs_recipient")
     )
     return resolve_recipients(narrow, connections, public_keys).select("seq", "targeted", "share_code", "public_key", reject.alias("reject"))
 
@@ -73,14 +72,14 @@ def issue_documents(requests: DataFrame, judged: DataFrame) -> DataFrame:
     plain = ready.where("NOT targeted").select(
         "seq", F.lit(False).alias("encrypted"), F.lit(None).cast("string").alias("share_code"),
         F.when(is_file, public_file_name()).alias("original_name"), F.when(is_file, uri).otherwise(F.col("json_value")).alias("payload"),
-    )
+    )
     content = F.when(is_file, F.to_json(F.struct(uri.alias("file")))).otherwise(F.col("json_value"))
     sealed = encrypt_column(ready.where("targeted").select("seq", "to_code", "public_key", content.alias("content")), "content", "public_key")
     return plain.unionByName(
         sealed.select(
             "seq", F.lit(True).alias("encrypted"), F.col("to_code").alias("share_code"), F.lit(None).cast("string").alias("original_name"),
             F.to_json(F.struct(F.lit(1).alias("_enc"), "k", "iv", "d")).alias("payload"),
-        )
+        )
     )
 
 

@@ -32,7 +32,7 @@ def test_requests_are_issued_or_rejected(spark, key_pair):
         request(5, payload="file", body=b"", mime="IMAGE/JPEG"), request(6, payload="file", body=b"x", file_name="own"),
         request(7, kind="poem"), request(8, payload="xml"), request(9, value=None), request(10, connection="gone"), request(11, private=True), request(12, kind="agreement"),
         request(13, code=""), request(14, code="K9"),
-    ]
+    ]
     requests = spark.createDataFrame(rows, SCHEMAS["document_requests"])
     listing = spark.createDataFrame([("c1", "p1", "K1", 0)], "connection_id string, user_id string, share_code string, ord int")
     listing = with_listing_pos(listing.withColumns({c: F.lit(None).cast("string") for c in ("id", "person_id", "person_user_id")}), "ord")
@@ -40,7 +40,7 @@ def test_requests_are_issued_or_rejected(spark, key_pair):
     judged = issuing.judge_requests(requests, listing, keys)
     assert {r["seq"]: r["reject"] for r in judged.collect() if r["reject"]} == {
         7: "unsupported_kind", 8: "unsupported_payload_kind", 9: "missing_payload", 10: "no_share_code", 11: "needs_recipient", 12: "needs_recipient", 14: "no_public_key",
-    }
+    }
     outbox = {r["seq"]: r for r in issuing.issue_documents(requests, judged).collect()}
     assert [outbox[i]["payload"] for i in (1, 5, 6, 13)] == ['{"a": 1}', "data:IMAGE/JPEG;base64,", "data:application/octet-stream;base64,eA==", '{"a": 1}']
     assert [outbox[i]["original_name"] for i in (1, 5, 6)] == [None, "Terms 5.jpg", "own"]
@@ -60,6 +60,6 @@ def test_shared_files_open_or_name_an_error(spark, key_pair):
     got = {r["value_url"]: (r["encrypted"], r["body"], r["error"]) for r in issuing.open_shared_files(responses, unwrap_key_udf(spark, key_pair[0])).collect()}
     assert got == {
         "u0": (True, b"large", None), "u1": (True, None, "no_file"), "u2": (False, b"plain", None), "u3": (False, b"", None), "u5": (True, None, "bad_base64"),
-    }
+    }
     digest = issuing.open_shared_files(responses.where("value_url = 'u2'"), unwrap_key_udf(spark, key_pair[0])).first()["sha256"]
     assert digest == hashlib.sha256(b"plain").hexdigest()
