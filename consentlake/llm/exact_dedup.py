@@ -161,21 +161,24 @@ def find_copies(docs: DataFrame) -> DataFrame:
         rows = rows.reset_index(drop=True)
         known = DigestIndex(len(rows)).insert(rows["digest"].tolist())
         again = rows[(known | (rows["n"] > 1)) | rows["digest"].isin(set(rows["digest"][known]))]
-        groups = again.sort_values(["length", "doc_id"], ascending=[False, True]).groupby("digest", sort=False)
-        return groups.agg(keep_id=("doc_id", "first"), group_size=("n", "sum")).reset_index()
+        groups = again.sort_values(["named", "length", "doc_id"], ascending=[False, False, True]).groupby("digest", sort=False)
+        return groups.agg(keep_id=("doc_id", "first"), named=("named", "first"), group_size=("n", "sum")).reset_index()
 
-    # each task first merges its own copies, so that even a text with a third of all rows is few rows here
+    # each task first merges its own copies, so that even a text with a third of all rows is few rows here;
+    # ~id sorts ids backwards, and no column is null, since pandas would turn the ids into inexact floats
+    best = F.struct(F.col("doc_id").isNotNull().alias("named"), "length", F.bitwise_not(F.coalesce("doc_id", F.lit(0))).alias("back"))
     merged = (
         keyed.groupBy("digest", F.spark_partition_id().alias("task"))
-        .agg(F.count("*").alias("n"), F.max(F.struct("length", -F.col("doc_id"))).alias("best"))
-        .select((F.xxhash64("digest") % parts).alias("part"), "digest", "n", F.col("best.length").alias("length"), (-F.col("best.col2")).alias("doc_id"))
+        .agg(F.count("*").alias("n"), F.max(best).alias("best"))
+        .select((F.xxhash64("digest") % parts).alias("part"), "digest", "n", "best.named", "best.length", F.bitwise_not("best.back").alias("doc_id"))
     )
-    groups = merged.groupBy("part").applyInPandas(repeated, "digest binary, keep_id long, group_size long")
+    groups = merged.groupBy("part").applyInPandas(repeated, "digest binary, keep_id long, named boolean, group_size long")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).when(F.col("named"), F.col("keep_id"))
     return keyed.join(groups, "digest", "left").select(
         "doc_id",
-        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -213,7 +213,7 @@ def _divide(members: DataFrame, percent: int, limit: int, work: tables.Workspace
         large = work.store(
             members.where("NOT whole").groupBy("region").agg(F.sum("n").alias("total"), F.count("*").alias("docs"), pivots.alias("pivots"))
             .where((F.col("total") > limit) & (F.col("docs") > 2)).withColumn("parts", F.ceil(F.col("total") / limit).cast("int"))
-        )
+        )
         if large.isEmpty():
             return members, links
         rows = members.where("NOT whole").join(large.select("region", "parts"), "region")
@@ -224,7 +224,7 @@ def _divide(members: DataFrame, percent: int, limit: int, work: tables.Workspace
             .repartition("region", "part").sortWithinPartitions("region", "part", F.desc("is_pivot"), "doc_id", "text_key")
             .select(*key, "n", "text", "part", "is_pivot")
             .mapInArrow(_measure(percent), "region long, doc_id long, text_key long, n int, away array<double>, links array<long>")
-        )
+        )
         found = measured.select(F.col("doc_id").alias("a"), F.explode("links").alias("b")).where("a != b")
         links = found if links is None else links.unionAll(found)
 
@@ -234,12 +234,12 @@ def _divide(members: DataFrame, percent: int, limit: int, work: tables.Workspace
         onward = work.store(
             measured.join(measured.groupBy("region").agg(beyond.alias("beyond")), "region")
             .where((F.array_min("away") > 0) & ~enclosed).select(*key, "n", _cells(reach).alias("cells"))
-        )
+        )
         size = onward.select("region", "n", F.explode("cells").alias("cell")).groupBy("region", "cell").agg(F.sum("n").alias("n"))
         size = size.groupBy("region").agg(F.max("n").alias("largest"), F.sum("n").alias("all"))
         plan = onward.groupBy("region").agg(F.sum("n").alias("left")).join(size, "region").join(large.select("region", "total"), "region").select(
             "region", ((F.col("largest") * 2 <= F.col("total")) & (F.col("all") <= F.col("total"))).alias("parted"), F.ceil(F.col("left") * 2 / limit).cast("int").alias("blocks")
-        )
+        )
         block = F.pmod(turn, F.col("blocks")).cast("int")
         others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
         meetings = F.transform(others, lambda k: F.least(k, block).cast("long") * F.col("blocks") + F.greatest(k, block))

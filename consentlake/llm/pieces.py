@@ -95,7 +95,7 @@ class Vocabulary:
         return cls(
             keys[order], np.array([i for i, *_ in pieces], np.int32)[order], (-np.log(np.maximum(-scores, 0) + 10) if merges else scores)[order],
             max(len(piece) for _, piece, _ in pieces), byte_ids, np.frombuffer(b"".join(text), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in text])]),
-        )
+        )
 
 
 def _hash_text(piece: str) -> int:

@@ -58,7 +58,7 @@ def _assigned_values(texts: DataFrame) -> DataFrame:
         (F.aggregate(F.slice("spaces", F.lit(1), F.col("k")), F.lit(0), lambda a, b: a + b) + spaces(F.get("between", F.col("k"))) + spaces(F.col("lead"))).alias("word"),
         F.concat("lead", F.regexp_extract("value", "^[\"']?", 0)).alias("before"),
         F.regexp_extract(F.get("between", F.col("k") + 1), r"^\S*+\s*+(\S*+)", 1).alias("after"),
-    ).where((F.col("token") != "") & ~F.col("token").rlike(f"^{TOKEN}$"))
+    ).where((F.col("token") != "") & ~F.col("token").rlike(f"^{TOKEN}$"))
 
 
 def _long_tokens(texts: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _long_tokens(texts: DataFrame) -> DataFrame:
         "doc_id", "path", F.col("hit.i").alias("word"), F.col("hit.w").alias("raw"),
         F.concat_ws(" ", F.slice("words", F.greatest(F.col("hit.i") - 1, F.lit(1)), F.least(F.col("hit.i"), F.lit(2)))).alias("before"),
         F.coalesce(F.get("words", F.col("hit.i") + 1), F.lit("")).alias("after"),
-    )
+    )
     found = around.withColumn("token", F.explode(F.regexp_extract_all("raw", F.lit(TOKEN), F.lit(0))))
     lead = F.expr("left(raw, greatest(instr(raw, token) - 1, 0))")
     return found.withColumn("before", F.concat_ws(" ", "before", lead)).drop("raw")
@@ -135,4 +135,4 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(found, forest).select(
         "doc_id", "word", F.substring("token", 1, 4).alias("begins"), F.length("token").alias("length"),
         F.sha2("token", 256).alias("token_sha256"), "score", (F.col("score") >= 0.5).alias("is_secret"),
-    )
+    )

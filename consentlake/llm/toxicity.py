@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, m
                 yield pa.RecordBatch.from_pydict({
                     "level": np.full(len(once), level, np.int32), "key": once, "parent": keys[min(level + 1, len(STEMS) - 1)][np.unique(key, return_index=True)[1]],
                     "toxic": np.bincount(same, toxic, len(once)).astype(np.int64), "n": np.bincount(same, minlength=len(once)),
-                })
+                })
 
     counts = train.mapInArrow(count, "level int, key long, parent long, toxic long, n long").groupBy("level", "key").agg(F.first("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts = tables.Workspace(docs.sparkSession, "toxicity").store(counts)

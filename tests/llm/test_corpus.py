@@ -129,6 +129,17 @@ def test_exact_copies_keep_the_longest(docs, texts):
     assert {tuple(r) for r in exact_dedup.find_copies(docs).collect()} == expected
 
 
+def test_exact_copies_among_large_and_missing_ids(spark):
+    """Made-up copies whose ids differ only past the exact range of a float, next to rows without an id."""
+    big = 2**53
+    rows = [(big + 1, "a b"), (big + 3, "ab"), (None, "a  b  "), (None, "c"), (None, "c "), (big + 5, "d"), (-(2**63), "e"), (7, "e")]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(2))
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found.collect()) == Counter({
+        (big + 1, big + 1, 3, True): 1, (big + 3, big + 1, 3, False): 1, (None, big + 1, 3, False): 1, (None, None, 2, True): 2,
+        (big + 5, big + 5, 1, True): 1, (-(2**63), -(2**63), 2, True): 1, (7, -(2**63), 2, False): 1,
+    })
+
+
 def test_digest_index_grows_and_forgets():
     digests = [hashlib.sha256(b"%d" % i).digest() for i in range(5000)]
     index = exact_dedup.DigestIndex(8)
@@ -208,6 +219,20 @@ def test_languages_and_texts_without_letters(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_far_from_every_learned_language_are_foreign(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language.fit_languages(docs)
+    assert language.label_languages(docs, model).where("foreign").isEmpty()
+    other = [(1, "我们的数据处理需要很大的计算能力和时间" * 5), (2, "Быстрая коричневая лиса прыгает через ленивую собаку и бежит дальше в лес."), (3, "我们")]
+    found = language.label_languages(spark.createDataFrame(other, "doc_id long, text string"), model)
+    assert {r.doc_id: r.foreign for r in found.collect()} == {1: True, 2: True, 3: False}
+
+
+def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_languages(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_codewords_are_far_apart():
     for n in (1, 2, 4, 7, 12):
         codes = language.codewords(n)
@@ -309,7 +334,7 @@ def test_empty_tables_give_empty_results(spark):
         suffix_dedup.remove_repeated_strings(none), phrase_dedup.remove_repeated_passages(none), near_copies.near_copy_groups(none),
         exact_dedup.find_copies(none), line_dedup.remove_repeated_lines(none), decontamination.find_contaminated(none, items),
         toxicity.score_toxicity(none, model), secrets.find_candidates(none), pieces.tokenize(none),
-    ):
+    ):
         assert result.count() == 0
 
 
