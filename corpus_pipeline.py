@@ -27,9 +27,14 @@ def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text in any language: null, empty, or without a single letter."""
+    """Drop documents without a single letter, and those far from every language that the corpus has labels for.
+
+    A corpus without labels keeps every document with a letter.
+    """
     model = language.fit_languages(docs.where(~tables.held_out(F.col("doc_id"))))
-    return _without(docs, lambda rows: language.label_languages(rows, model).where(F.col("lang_pred") == language.UNKNOWN))
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    return _without(docs, lambda rows: language.label_languages(rows, model).where((F.col("lang_pred") == language.UNKNOWN) | F.col("foreign")))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
