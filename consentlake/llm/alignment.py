@@ -9,8 +9,6 @@ piece's edge is put together from the ends found in all pieces.
 
 from __future__ import annotations
 
-import functools
-import hashlib
 import json
 import os
 
@@ -99,9 +97,9 @@ def piece_encoder(model: bytes) -> Encoder:
 class Aligned(Remembered):
     """Groups and links of stretches. Tokens of neither tokenizer reach over the edge of a stretch, so both end there."""
 
-    def __init__(self, a_json: str, b_model: bytes, **bounds: int):
+    def __init__(self, a_json: str, b_model: bytes, most: int = 500_000, most_bytes: int = 20_000_000):
         self.made_from, self.ready = (a_json, b_model), False
-        super().__init__(**bounds)
+        super().__init__(most, most_bytes)
 
     def __reduce__(self):
         return Aligned, self.made_from
@@ -123,11 +121,10 @@ class Aligned(Remembered):
             self._load()
         strings = [t.decode() for t in texts]
         (a, n_a), (b, n_b) = self.encode_a(strings), self.encode_b(strings)
-        size = np.array([len(t) for t in texts])
         # A's tokens always give the bytes back; B's lose a U+2581 that stands in the text
         b_of, to = b.tolist(), np.concatenate([[0], np.cumsum(n_b)]).tolist()
         same = np.array([b"".join([self.text_b[i] for i in b_of[p:q]]) == t for p, q, t in zip(to[:-1], to[1:], texts)], bool)
-        a, b, size = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], np.where(same, size, 0)
+        a, b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)]
         n_a, n_b = np.where(same, n_a, 0), np.where(same, n_b, 0)
         i, j, closes = overlaps(np.cumsum(self.bytes_a[a]), np.cumsum(self.bytes_b[b]))
         text_of = np.searchsorted(np.cumsum(n_a), i, "right")
