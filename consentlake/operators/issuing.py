@@ -89,6 +89,50 @@ def is_sealed(content_type: Column) -> Column:
     return (kind == "") | kind.contains("json") | kind.contains("xml")
 
 
+def open_wrappers(sealed: DataFrame, unwrap) -> DataFrame:
+    """Replace ``wrapper``, JSON text with ``k``, ``iv`` and ``d``, by its ``plaintext`` or an ``error``."""
+    others = [c for c in sealed.columns if c != "wrapper"]
+    members = F.from_json("wrapper", "k string, iv string, d string").alias("w")
+    return decrypt_wrappers(sealed.select(*others, members).select(*others, "w.*"), unwrap).drop("k", "iv", "d")
+
+
+def file_in_envelope(envelope: Column) -> Column:
+    """The bytes of the file that a decrypted envelope holds as a data URI under ``full``, else ``file``; null without one."""
+    members = F.from_json(envelope, "full string, file string")
+    uri = first_non_empty(members["full"], members["file"])
+    return F.when(uri.rlike(r"\Adata:[^,]*;base64,"), F.try_to_binary(F.substr(uri, F.instr(uri, ",") + 1), F.lit("base64")))
+
+
+def open_flow_contracts(runs: DataFrame, copies: DataFrame, unwrap) -> DataFrame:
+    """(id, document_id, state, n_bytes, sha256, body) of the generated contract of every completed run.
+
+    ``copies``: (id, wrapper), the company's encrypted copy for each run. 'missing' is a run without a document, 'unreadable'
+    one whose copy is absent or can't be opened; neither has a body.
+    """
+    done = runs.where("status = 'completed'").select("id", "document_id")
+    wanted = copies.join(done.where("document_id IS NOT NULL").select("id"), "id", "left_semi").select("id", "wrapper")
+    files = open_wrappers(wanted, unwrap).select("id", file_in_envelope(F.col("plaintext")).alias("body"))
+    state = F.when(F.col("document_id").isNull(), "missing").when(F.col("body").isNull(), "unreadable").otherwise("archived")
+    return done.join(files, "id", "left").select(
+        "id", "document_id", state.alias("state"), F.octet_length("body").cast("bigint").alias("n_bytes"), F.sha2("body", 256).alias("sha256"), "body"
+    )
+
+
+def open_received_documents(documents: DataFrame, unwrap) -> DataFrame:
+    """What a customer received, opened with the account key: (id, person_id, status, content, file, error).
+
+    ``documents``: (id, person_id, status, payload_kind, wrapper). JSON documents give their text as ``content``, file documents
+    their bytes as ``file``. Without a payload, of another kind, or unreadable, a document has an ``error`` instead.
+    """
+    opened = open_wrappers(documents, unwrap)
+    kind = F.col("payload_kind")
+    content, file = F.when(kind == "json", F.col("plaintext")), F.when(kind == "file", file_in_envelope(F.col("plaintext")))
+    error = F.when(~is_one_of("payload_kind", PAYLOAD_KINDS), "unsupported_payload_kind").when(
+        content.isNull() & file.isNull(), F.coalesce("error", F.when(kind == "file", "no_file").otherwise("missing_payload"))
+    )
+    return opened.select("id", "person_id", "status", content.alias("content"), file.alias("file"), error.alias("error"))
+
+
 def open_shared_files(responses: DataFrame, unwrap) -> DataFrame:
     """(value_url, encrypted, n_bytes, sha256, error, body) of every successful response.
 
@@ -96,12 +140,8 @@ def open_shared_files(responses: DataFrame, unwrap) -> DataFrame:
     gets an ``error`` and no body. ``unwrap`` is a pandas UDF from :func:`consentlake.functions.crypto.unwrap_key_udf`.
     """
     fetched = responses.where("status = 200").select("value_url", is_sealed(F.col("content_type")).alias("encrypted"), F.coalesce("body", F.lit(b"")).alias("body"))
-    wrapper = F.from_json(F.col("body").cast("string"), "k string, iv string, d string")
-    opened = decrypt_wrappers(fetched.where("encrypted").select("value_url", "encrypted", wrapper.alias("w")).select("value_url", "encrypted", "w.*"), unwrap)
-    envelope = F.from_json("plaintext", "full string, file string")
-    uri = first_non_empty(envelope["full"], envelope["file"])
-    body = F.when(uri.rlike(r"\Adata:[^,]*;base64,"), F.try_to_binary(F.substr(uri, F.instr(uri, ",") + 1), F.lit("base64")))
-    opened = opened.select("value_url", "encrypted", "error", body.alias("body"))
-    opened = opened.withColumn("error", F.when(F.col("body").isNull(), F.coalesce("error", F.lit("no_file"))))
+    sealed = fetched.where("encrypted").select("value_url", "encrypted", F.col("body").cast("string").alias("wrapper"))
+    opened = open_wrappers(sealed, unwrap).withColumn("body", file_in_envelope(F.col("plaintext")))
+    opened = opened.select("value_url", "encrypted", F.when(F.col("body").isNull(), F.coalesce("error", F.lit("no_file"))).alias("error"), "body")
     files = fetched.where("NOT encrypted").withColumn("error", F.lit(None).cast("string")).unionByName(opened)
     return files.select("value_url", "encrypted", F.octet_length("body").cast("bigint").alias("n_bytes"), F.sha2("body", 256).alias("sha256"), "error", "body")

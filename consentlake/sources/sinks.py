@@ -23,6 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def newest_version(spark: SparkSession, root: str, below: int = 1 << 62) -> str | None:
+    """Path of the newest complete ``v=<n>`` folder under ``root`` with n less than ``below``."""
+    fs, p = _fs_path(spark, root)
+    if not fs.exists(p):
+        return None
+    folders = [st.getPath() for st in fs.listStatus(p)]
+    versions = [int(f.getName()[2:]) for f in folders if f.getName().startswith("v=") and fs.exists(_fs_path(spark, f"{f}/_SUCCESS")[1])]
+    best = max((v for v in versions if v < below), default=None)
+    return None if best is None else os.path.join(root, f"v={best}")
+
+
 def publish_parquet(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``target`` atomically: stage, then rename once complete.
 

@@ -17,6 +17,7 @@ from consentlake.operators.protect import decrypt_wrappers, encrypt_column
 from consentlake.operators.sequence import lag_in_group, running_count
 from consentlake.sources.tables import SCHEMAS, read_table, with_listing_pos
 from consentlake.streaming import feed as st
+from consentlake.streaming import values as vs
 
 
 def brute_current(rows):
@@ -169,10 +170,10 @@ def test_streams_equal_batch_after_restarts(spark, odd):
     ckpt = os.path.join(root, "ck")
     out = os.path.join(root, "out")
     # Two runs with small batches: the second resumes from the checkpoint.
-    st.maintain_current_values(spark, src, conns, out, ckpt, max_files=2)
-    st.maintain_current_values(spark, src, conns, out, ckpt, max_files=2)
+    vs.maintain_current_values(spark, src, conns, out, ckpt, max_files=2)
+    vs.maintain_current_values(spark, src, conns, out, ckpt, max_files=2)
     batch = ch.current_values(read_table(spark, odd, "field_changes"), conns)
-    got = st.stored_current_values(spark, out)
+    got = vs.stored_values(spark, out)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
     out2, ck2 = os.path.join(root, "out2"), os.path.join(root, "ck2")
