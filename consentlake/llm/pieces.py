@@ -5,6 +5,9 @@ a time, every substring's hash is looked up in the sorted keys of the pieces, an
 piece lengths leaves a back pointer. A piece never reaches over the start of a word, so word by
 word gives the best segmentation of the whole text. Characters without a piece become bytes, and
 decoding gives back every text exactly.
+
+A model of merges gives no piece a probability of its own. Its segmentation is the one in which every
+two neighbours stay apart when they are merged alone, so a pair that would not costs a point.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from consentlake.llm.text import RangeHash, mix, text_slices
 MARK = 0x2581  # stands for a space in pieces
 LITERAL = 0x110000  # a MARK in the text itself; no piece has it, so it becomes bytes
 SLICE = 1 << 20  # bytes of text encoded at a time; words recur, so larger slices mean less to search
+LONG = 24  # characters of a word that is looked at for places to cut
 DECODED = 250_000  # ids decoded at a time
 _FACTOR = 0x5851F42D4C957F2D
 
@@ -54,9 +58,44 @@ class KnownWords:
         return self.begin[at], self.count[at]
 
 
+class Neighbours:
+    """Which pieces of a merge model stay apart side by side: those that the model cuts in the same way when it sees only the two.
+
+    Answers are kept in a table with one place for each hash; a pair that finds another in its place is asked again.
+    """
+
+    def __init__(self, model: bytes, places: int = 1 << 21):
+        self.model, self.places, self.ready = model, places, False
+
+    def __reduce__(self):
+        return Neighbours, (self.model, self.places)
+
+    def _load(self) -> None:
+        import sentencepiece
+
+        self.cut, self.ready = sentencepiece.SentencePieceProcessor(model_proto=self.model), True
+        self.text = ["", *map(self.cut.id_to_piece, range(self.cut.get_piece_size()))]  # the first stands for the start of a word
+        self.pairs, self.apart = np.zeros(self.places, np.int64), np.zeros(self.places, bool)
+
+    def stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For ids side by side; a negative `left` is no piece, so only `right` itself has to be one."""
+        if not self.ready:
+            self._load()
+        pairs = (np.maximum(left, -1).astype(np.int64) + 1) << 32 | (right.astype(np.int64) + 1)
+        place = (mix(pairs.astype(np.uint64)) & np.uint64(self.places - 1)).astype(np.int64)
+        out, new = self.apart[place], self.pairs[place] != pairs
+        if new.any():
+            asked, same = np.unique(pairs[new], return_inverse=True)
+            a, b = (asked >> 32).tolist(), (asked & 0xFFFFFFFF).tolist()
+            found = self.cut.encode([self.text[i] + self.text[j] for i, j in zip(a, b)], num_threads=1)
+            answer = np.array([ids == ([i - 1, j - 1] if i else [j - 1]) for ids, i, j in zip(found, a, b)], bool)
+            out[new], self.pairs[place[new]], self.apart[place[new]] = answer[same], pairs[new], answer[same]
+        return out
+
+
 @dataclass
 class Vocabulary:
-    """Pieces by sorted hash, with log probabilities, and the bytes that each id stands for."""
+    """Pieces by sorted hash, with log probabilities or the rule for neighbours, and the bytes that each id stands for."""
 
     keys: np.ndarray
     ids: np.ndarray
@@ -65,6 +104,8 @@ class Vocabulary:
     byte_ids: np.ndarray
     data: np.ndarray
     at: np.ndarray
+    joints: np.ndarray  # pairs of characters side by side in some piece
+    neighbours: Neighbours | None
 
     def __post_init__(self):
         self.known = KnownWords()
@@ -73,7 +114,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a SentencePiece model file. Its merge ranks, if it has those, become Zipf log probabilities."""
+        """Read a SentencePiece model file, with probabilities or merges."""
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
@@ -83,6 +124,7 @@ class Vocabulary:
         pieces = [(i, p.piece, p.score) for i, p in enumerate(model.pieces) if p.type in (p.NORMAL, p.USER_DEFINED)]
         keys = np.array([_hash_text(piece) for _, piece, _ in pieces], np.uint64)
         scores = np.array([score for *_, score in pieces], float)
+        joints = {ord(a) << 32 | ord(b) for _, piece, _ in pieces for a, b in zip(piece, piece[1:])}
         order = np.argsort(keys)
         text = [b""] * len(model.pieces)
         byte_ids = np.zeros(256, np.int32)
@@ -93,10 +135,21 @@ class Vocabulary:
             elif piece.type in (piece.NORMAL, piece.USER_DEFINED):
                 text[i] = piece.piece.replace(chr(MARK), " ").encode()
         return cls(
-            keys[order], np.array([i for i, *_ in pieces], np.int32)[order], (-np.log(np.maximum(-scores, 0) + 10) if merges else scores)[order],
+            keys[order], np.array([i for i, *_ in pieces], np.int32)[order], scores[order],
             max(len(piece) for _, piece, _ in pieces), byte_ids, np.frombuffer(b"".join(text), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in text])]),
+            np.array(sorted(joints), np.int64), Neighbours(_without_prefix(model)) if merges else None,
         )
 
+    def weigh(self, left: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the piece at place `at` of the keys adds to a segmentation after the piece `left`."""
+        return self.scores[at] if self.neighbours is None else self.neighbours.stay(left, self.ids[at]) - 1.0
+
+
+def _without_prefix(model) -> bytes:
+    """The model for texts that already have their leading space."""
+    model.normalizer_spec.add_dummy_prefix = False
+    return model.SerializeToString()
+
 
 def _hash_text(piece: str) -> int:
     h = 0
@@ -119,7 +172,7 @@ def viterbi(chars: np.ndarray, size: np.ndarray, vocabulary: Vocabulary) -> tupl
     unknown = vocabulary.scores.min() - 10
     for end in range(1, width + 1):
         best[end], piece[end] = best[end - 1] + unknown, -chars[:, end - 1] - 1
-        hashed, power = np.zeros(n, np.uint64), 1
+        hashed, power, words, places = np.zeros(n, np.uint64), 1, [], []
         for length in range(1, min(end, vocabulary.longest) + 1):
             hashed = hashed + np.uint64(power) * values[end - length]
             power = power * _FACTOR % 2**64
@@ -127,11 +180,15 @@ def viterbi(chars: np.ndarray, size: np.ndarray, vocabulary: Vocabulary) -> tupl
             maybe = np.flatnonzero(vocabulary.present[key >> np.uint64(44)])
             at = np.searchsorted(vocabulary.keys, key[maybe])
             hit = vocabulary.keys[np.minimum(at, len(vocabulary.keys) - 1)] == key[maybe]
-            maybe, at = maybe[hit], at[hit]
-            score = best[end - length, maybe] + vocabulary.scores[at]
-            hit = score >= best[end, maybe]  # of equal scores the longer last piece wins
-            better, at = maybe[hit], at[hit]
-            best[end, better], back[end, better], piece[end, better] = score[hit], length, vocabulary.ids[at]
+            words.append(maybe[hit])
+            places.append(at[hit])
+        sizes = np.repeat(np.arange(1, len(words) + 1), [len(w) for w in words])
+        word, at = np.concatenate(words), np.concatenate(places)
+        left = np.where(sizes == end, -1, piece[end - sizes, word])
+        score = best[end - sizes, word] + vocabulary.weigh(left, at)
+        np.maximum.at(best[end], word, score)
+        won = score == best[end, word]  # of equal scores the longer last piece wins, as it comes last
+        back[end, word[won]], piece[end, word[won]] = sizes[won], vocabulary.ids[at[won]]
     found, count = np.empty((n, width), np.int32), np.zeros(n, np.int64)
     at, live = size.copy(), np.arange(n)
     while len(live := live[at[live] > 0]):
@@ -179,6 +236,13 @@ def encode(data: np.ndarray, at: np.ndarray, vocabulary: Vocabulary) -> tuple[np
     begins[text_at[:-1][full]] = True
     first = np.flatnonzero(begins)
     size = np.diff(np.append(first, len(chars)))
+    long = _ranges(first[size > LONG] + 1, size[size > LONG] - 1)
+    if len(long):  # cut long words where no piece reaches across; most texts without spaces fall apart into characters
+        pairs = chars[long - 1].astype(np.int64) << 32 | chars[long]
+        at = np.minimum(np.searchsorted(vocabulary.joints, pairs), len(vocabulary.joints) - 1)
+        begins[long[vocabulary.joints[at] != pairs]] = True
+        first = np.flatnonzero(begins)
+        size = np.diff(np.append(first, len(chars)))
     keys, sample, same = np.unique(RangeHash(mix(chars.astype(np.uint64)))(first, first + size), return_index=True, return_inverse=True)
     begin, n = vocabulary.known.find(keys, lambda new: _search(chars, first[sample[new]], size[sample[new]], vocabulary))
     ids = vocabulary.known.pieces[_ranges(begin[same], n[same])]

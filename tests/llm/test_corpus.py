@@ -1,5 +1,6 @@
 """Corpus jobs against plain restatements of what they promise, on small texts made up for the tests."""
 
+import dataclasses
 import hashlib
 import os
 import random
@@ -8,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -312,8 +314,20 @@ def test_pieces_decode_to_the_exact_text(docs, texts):
     assert {i: r.decoded for i, r in found.items()} == {i: t or "" for i, t in [*texts, *odd]}
 
 
+def test_ids_are_those_of_the_model(docs, texts, data_root):
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    rng = random.Random(2)
+    odd = ["".join(rng.choices([*"ab e\n\t 日本é.,1", "the", "aa", "ing", "  ", "本語" * 20, "ab" * 30], k=rng.randint(1, 60))) for _ in range(1000)]
+    spark = docs.sparkSession
+    rows = spark.createDataFrame(list(enumerate([*odd, *(t for _, t in texts)])), "doc_id long, text string")
+    for some in (rows, spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")):
+        expected = {r.doc_id: model.encode(r.text or "") for r in some.collect()}
+        assert {r.doc_id: r.ids for r in pieces.encode_texts(some, pieces.default_model()).collect()} == expected
+
+
 def test_segmentation_has_the_highest_score():
-    vocabulary = pieces.Vocabulary.load(pieces.default_model())
+    merges = pieces.Vocabulary.load(pieces.default_model())
+    vocabulary = dataclasses.replace(merges, neighbours=None, scores=-np.log(10.0 - merges.scores))
     score = {int(k): s for k, s in zip(vocabulary.keys, vocabulary.scores)}
     of_id = dict(zip(vocabulary.ids.tolist(), vocabulary.scores))
     for word in ["▁the", "▁unbelievable", "▁transformation", "▁naïve", "▁a"]:
