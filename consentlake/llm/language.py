@@ -21,8 +21,6 @@ from consentlake.llm.text import LOWER, text_slices
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-# A text of a learned language loses at most 0.26 against its codeword (held-out documents); texts of others lose 0.38 and more.
-FOREIGN_LOSS = 0.36
 FOREIGN_TRIGRAMS = 50  # shorter texts say too little to be called foreign
 
 _LETTER = LOWER.copy()
@@ -56,13 +54,14 @@ class LanguageModel:
     middle: np.ndarray  # mean log odds that parts the two sides of a bit
     scale: np.ndarray
     trust: np.ndarray  # share of each bit in the loss
+    rarity: np.ndarray  # minus the log share of each trigram in the language that has most of it
 
-    def decode(self, mean_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Best language index of each row, the chance of every language, and the best one's loss, from mean log odds per bit."""
+    def decode(self, mean_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best language index of each row, and the chance of every language, from mean log odds per bit."""
         margin = (mean_odds - self.middle) * self.scale
         loss = np.logaddexp(0, -margin[:, None, :] * self.codes) @ self.trust
         chance = np.exp(4 * (loss.min(1, keepdims=True) - loss))
-        return loss.argmin(1), chance / chance.sum(1, keepdims=True), loss.min(1)
+        return loss.argmin(1), chance / chance.sum(1, keepdims=True)
 
 
 def fit_languages(docs: DataFrame, buckets: int = BUCKETS) -> LanguageModel:
@@ -100,7 +99,7 @@ def fit_languages(docs: DataFrame, buckets: int = BUCKETS) -> LanguageModel:
     gap = np.where(known, np.maximum(lowest - highest, 1e-3), 1)
     middle = (lowest + highest) / 2
     trust = gap / gap.sum() if len(gap) else gap
-    return LanguageModel(languages, codes, weights.astype(np.float32), middle, 6 / gap, trust)
+    return LanguageModel(languages, codes, weights.astype(np.float32), middle, 6 / gap, trust, -np.log(share.max(0, initial=1 / buckets / 2**20)).astype(np.float32))
 
 
 def has_letter(text: Column) -> Column:
@@ -110,7 +109,8 @@ def has_letter(text: Column) -> Column:
 def label_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.6) -> DataFrame:
     """`doc_id`, `lang_pred`, `score` (0 to 1), `ambiguous` and `foreign` for every row of `docs`.
 
-    `foreign` marks texts far from the codewords of all learned languages; a model of fewer than two can't tell.
+    `foreign` marks texts whose trigrams are rarer in every learned language than if all were equally common; a
+    text that mixes learned languages isn't foreign.
 
     A null text, a text without a letter, or a model of no language gives `und` with score 0.
     A text under three bytes has no trigram and is judged as one between all languages. Other columns are neither
@@ -120,14 +120,15 @@ def label_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: floa
     def label(batches):
         for rows, data, at in text_slices(batches):
             n = np.maximum(np.diff(at) - 2, 0)
-            odds = np.tile(model.middle, (len(n), 1))
+            odds, rarity = np.tile(model.middle, (len(n), 1)), np.zeros(len(n))
             some = np.flatnonzero(n)
             if len(some):
                 grams = trigrams(data)
                 bounds = np.stack([at[some], at[some] + n[some]], 1).ravel()
                 for bit, weights in enumerate(model.weights):
                     odds[some, bit] = np.add.reduceat(np.append(weights[grams], np.float32(0)), bounds)[::2] / n[some]
-            best, chance, loss = model.decode(odds)
+                rarity[some] = np.add.reduceat(np.append(model.rarity[grams], np.float32(0)), bounds)[::2] / n[some]
+            best, chance = model.decode(odds)
             score = chance[np.arange(len(n)), best]
             letters = rows.column("letters").to_numpy(zero_copy_only=False).astype(bool)
             yield pa.RecordBatch.from_arrays(
@@ -136,7 +137,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: floa
                     pa.array(np.where(letters, np.array(model.languages, object)[best], UNKNOWN), pa.string()),
                     pa.array(np.where(letters, score, 0.0)),
                     pa.array(letters & (score < ambiguous_below)),
-                    pa.array(letters & (n >= FOREIGN_TRIGRAMS) & (loss > FOREIGN_LOSS) & (len(model.languages) > 1)),
+                    pa.array(letters & (n >= FOREIGN_TRIGRAMS) & (rarity > np.log(len(model.rarity)))),
                 ],
                 ["doc_id", "lang_pred", "score", "ambiguous", "foreign"],
             )

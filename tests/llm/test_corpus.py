@@ -225,9 +225,10 @@ def test_texts_far_from_every_learned_language_are_foreign(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_languages(docs)
     assert language.label_languages(docs, model).where("foreign").isEmpty()
-    other = [(1, "我们的数据处理需要很大的计算能力和时间" * 5), (2, "Быстрая коричневая лиса прыгает через ленивую собаку и бежит дальше в лес."), (3, "我们")]
+    mixed = [" ".join(r.text for r in docs.where(F.col("lang") == lang).limit(2).collect()) for lang in ("en", "fr")]
+    other = [(4, " ".join(mixed)), (1, "我们的数据处理需要很大的计算能力和时间" * 5), (2, "Быстрая коричневая лиса прыгает через ленивую собаку и бежит дальше в лес."), (3, "我们")]
     found = language.label_languages(spark.createDataFrame(other, "doc_id long, text string"), model)
-    assert {r.doc_id: r.foreign for r in found.collect()} == {1: True, 2: True, 3: False}
+    assert {r.doc_id: r.foreign for r in found.collect()} == {1: True, 2: True, 3: False, 4: False}
 
 
 def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
