@@ -27,7 +27,7 @@ def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a single letter, and those far from every language that the corpus has labels for.
+    """Drop documents without a single letter, and those in none of the languages that the corpus has labels for.
 
     A corpus without labels keeps every document with a letter.
     """
