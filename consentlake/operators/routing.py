@@ -1,34 +1,19 @@
-"""Routing workflow runs and deriving computed constants, with rules compiled to Columns.
+"""Routing workflow runs and deriving computed constants.
 
-Rules (edge conditions, constant expressions) are compiled on the driver, a bounded group of
-definitions at a time, and each group is applied to the runs of its own definitions. Outgoing
-edges are gathered per (flow, version, node) into arrays sorted by rank, so routing a run is a
-join plus a ``filter`` over a handful of edges.
+Rules are rows of data (see ``functions.rules``): each definition's edges and constants are laid
+out once, runs are joined to those of their own definition, and everything after that happens
+within a run's row. The plan doesn't depend on how many definitions there are or how large they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consentlake.functions.rules import (
-    ConstantCompiler,
-    condition_switch,
-    materialize,
-    parse_rule,
-    referenced_fields,
-    with_answer_columns,
-)
+from consentlake.functions.rules import RESULTS, answer_values, condition_steps, constant_steps, holds, once, work_out
 from consentlake.operators.flows import FLOW_KEY, company_answers, distinct_definitions, flow_edges, flow_nodes
 
 
-# Definitions whose rules are compiled into one plan.
-DEFINITIONS_PER_GROUP = 50
-
-
 def run_answer_maps(runs: DataFrame) -> DataFrame:
     """Runs with ``answer_map``: slug to value from the company's own copies, the latest winning."""
     own = company_answers(F.col("answers"), F.col("company_user_id"))
@@ -37,47 +22,15 @@ def run_answer_maps(runs: DataFrame) -> DataFrame:
     )
 
 
-def in_groups(
-    runs: DataFrame, definitions: DataFrame, job: Callable[[DataFrame, DataFrame], DataFrame], group: int = DEFINITIONS_PER_GROUP
-) -> DataFrame:
-    """``job(runs, definitions)`` for about ``group`` definitions at a time, with the runs of these, put together.
-
-    Every run is in exactly one group, whether its definition exists or not.
-    """
-    parts = max(1, -(-distinct_definitions(definitions).count() // group))
-    if parts == 1:
-        return job(runs, definitions)
-    part = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in FLOW_KEY]), F.lit(parts))
-    return reduce(DataFrame.unionByName, [job(runs.where(part == k), definitions.where(part == k)) for k in range(parts)])
-
+def _runs_to_route(runs: DataFrame) -> DataFrame:
+    return run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", answer_values(F.col("answer_map")).alias("values"))
 
-def condition_texts(definitions: DataFrame) -> list[str]:
-    """Distinct edge conditions of one group of definitions."""
-    texts = flow_edges(definitions).where(F.col("condition").isNotNull()).select("condition").distinct()
-    return sorted(r[0] for r in texts.collect())
 
-
-def with_condition_inputs(df: DataFrame, texts: list[str]):
-    """Add the answer columns the conditions read; return (frame, lookup, added column names)."""
-    slugs: set[str] = set()
-    for t in texts:
-        slugs |= referenced_fields(parse_rule(t))
-    return with_answer_columns(df, F.col("answer_map"), slugs)
-
-
-def evaluate_edge_conditions(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
+def evaluate_edge_conditions(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Every edge of each run's definition with whether the edge's condition holds for the run's answers."""
-    return in_groups(runs, definitions, _evaluate_edges, group)
-
-
-def _evaluate_edges(runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    texts = condition_texts(definitions)
-    edges = flow_edges(definitions)
-    r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map")
-    r, lookup, _ = with_condition_inputs(r, texts)
-    return r.join(edges, FLOW_KEY).select(
-        "id", *FLOW_KEY, "from", "to", "pos", "rank", "condition",
-        condition_switch(F.col("condition"), texts, lookup).alias("holds"),
+    edges = flow_edges(definitions).withColumn("steps", condition_steps("condition"))
+    return _runs_to_route(runs).join(edges, FLOW_KEY).select(
+        "id", *FLOW_KEY, "from", "to", "pos", "rank", "condition", holds(F.col("steps"), F.col("values")).alias("holds")
     )
 
 
@@ -85,8 +38,9 @@ def outgoing_edge_lists(definitions: DataFrame) -> DataFrame:
     """(flow_id, flow_version, node, edges): each node's outgoing edges in routing order."""
     return (
         flow_edges(definitions)
+        .withColumn("steps", condition_steps("condition"))
         .groupBy(*FLOW_KEY, F.col("from").alias("node"))
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "to", "condition"))).alias("edges"))
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "to", "steps"))).alias("edges"))
     )
 
 
@@ -94,113 +48,83 @@ def node_parties(definitions: DataFrame) -> DataFrame:
     return flow_nodes(definitions).groupBy(*FLOW_KEY, "node").agg(F.min_by("party", "node_pos").alias("party"))
 
 
-def first_holding(edges: Column, lookup, texts: list[str]) -> Column:
+def first_holding(edges: Column, values: Column) -> Column:
     """The first edge, in routing order, whose condition holds; null when none does."""
-    return F.get(F.filter(edges, lambda e: condition_switch(e["condition"], texts, lookup)), 0)
+    return F.get(F.filter(edges, lambda e: holds(e["steps"], values)), 0)
 
 
-def route_runs(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
+def route_runs(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Next node and its party per run; a run with no matching edge is at a leaf."""
-    return in_groups(runs, definitions, _route, group)
-
-
-def _route(runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    texts = condition_texts(definitions)
     lists = outgoing_edge_lists(definitions).withColumnRenamed("node", "current_node")
-    parties = node_parties(definitions).withColumnRenamed("node", "next_node")
-    r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map")
-    r, lookup, _ = with_condition_inputs(r, texts)
-    routed = r.join(lists, [*FLOW_KEY, "current_node"], "left").withColumn(
-        "next_node", first_holding(F.coalesce(F.col("edges"), F.array()), lookup, texts)["to"]
+    parties = node_parties(definitions).select(*FLOW_KEY, F.col("node").alias("next_node"), F.col("party").alias("next_party"))
+    routed = _runs_to_route(runs).join(lists, [*FLOW_KEY, "current_node"], "left").select(
+        "id", *FLOW_KEY, "current_node", first_holding(F.col("edges"), F.col("values"))["to"].alias("next_node")
     )
-    return routed.join(parties.withColumnRenamed("party", "next_party"), [*FLOW_KEY, "next_node"], "left").select(
+    return routed.join(parties, [*FLOW_KEY, "next_node"], "left").select(
         "id", *FLOW_KEY, "current_node", "next_node", "next_party", F.col("next_node").isNull().alias("is_leaf")
     )
 
 
-def route_runs_to_leaf(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
-    """Follow routing from each run's current node until no edge matches.
+def flow_graphs(definitions: DataFrame) -> DataFrame:
+    """(flow_id, flow_version, graph): the nodes that have edges; each edge says where in the array its target is."""
+    graph = F.array_sort(F.collect_list(F.struct("node", "edges")))
+    placed = once(
+        F.transform("graph", lambda n: n["node"]),
+        lambda names: F.transform("graph", lambda n: F.struct(
+            n["node"].alias("node"),
+            F.transform(n["edges"], lambda e: e.withField("at", F.array_position(names, e["to"]).cast("int") - 1)).alias("edges"),
+        )),
+    )
+    return outgoing_edge_lists(definitions).groupBy(*FLOW_KEY).agg(graph.alias("graph")).select(*FLOW_KEY, placed.alias("graph"))
 
-    Each step is a lookup in the run's definition (a map from node to its edge list). A walk
-    that doesn't repeat a node takes at most one step from each node that has edges, declared
-    or not; one still moving after that many steps is in a cycle.
-    """
-    return in_groups(runs, definitions, _walk_to_leaf, group)
 
+def route_runs_to_leaf(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Follow routing from each run's current node until no edge matches.
 
-def _walk_to_leaf(runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    texts = condition_texts(definitions)
-    per_flow = outgoing_edge_lists(definitions).groupBy(*FLOW_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "edges"))).alias("graph")
-    )
-    sources = per_flow.agg(F.max(F.size("graph"))).first()[0] or 0
-    r = run_answer_maps(runs).select("id", *FLOW_KEY, "current_node", "answer_map").join(
-        per_flow, FLOW_KEY, "left"
+    A walk that doesn't repeat a node takes at most one step from each node that has edges, declared
+    or not. One that still moves after that many steps is in a cycle: it has no leaf, and ``steps`` is
+    one more than the number of such nodes.
+    """
+    graph, values = F.col("graph"), F.col("values")
+
+    def step(walk: Column, _: Column) -> Column:
+        edge = F.when(walk["moving"], first_holding(F.get(graph, walk["at"])["edges"], values))
+        return once(edge, lambda e: F.when(e["to"].isNull(), walk.withField("moving", F.lit(False))).otherwise(
+            F.struct(e["at"].alias("at"), e["to"].alias("node"), (walk["steps"] + 1).alias("steps"), F.lit(True).alias("moving"))
+        ))
+
+    here = F.array_position(F.transform(graph, lambda n: n["node"]), F.col("current_node")).cast("int") - 1
+    start = F.struct(here.alias("at"), F.col("current_node").alias("node"), F.lit(0).alias("steps"), F.lit(True).alias("moving"))
+    turns = F.sequence(F.lit(0), F.coalesce(F.array_size(graph), F.lit(0)))
+    walked = _runs_to_route(runs).join(flow_graphs(definitions), FLOW_KEY, "left").select(
+        "id", *FLOW_KEY, F.col("current_node").alias("start_node"), F.aggregate(turns, start, step).alias("walk")
     )
-    r, lookup, _ = with_condition_inputs(r, texts)
-    r = r.withColumns({"_node": F.col("current_node"), "_steps": F.lit(0), "_moving": F.lit(True)})
-    for _ in range(sources + 1):
-        edges = F.coalesce(F.try_element_at(F.col("graph"), F.col("_node")), F.array())
-        r = r.withColumn("_next", first_holding(edges, lookup, texts)["to"])
-        advance = F.col("_moving") & F.col("_next").isNotNull()
-        r = r.withColumns({
-            "_node": F.when(advance, F.col("_next")).otherwise(F.col("_node")),
-            "_steps": F.col("_steps") + F.when(advance, 1).otherwise(0),
-            "_moving": advance,
-        })
-    node, steps, moving = F.col("_node"), F.col("_steps"), F.col("_moving")
-    walked = r.select("id", *FLOW_KEY, F.col("current_node").alias("start_node"), node.alias("leaf_node"),
-                      steps.alias("steps"), moving.alias("cyclic"))
     return walked.select(
-        "id", *FLOW_KEY, "start_node",
-        F.when(~F.col("cyclic"), F.col("leaf_node")).alias("leaf_node"),
-        F.col("steps").cast("int").alias("steps"),
-        "cyclic",
+        "id", *FLOW_KEY, "start_node", F.when(~F.col("walk.moving"), F.col("walk.node")).alias("leaf_node"),
+        F.col("walk.steps").alias("steps"), F.col("walk.moving").alias("cyclic"),
     )
 
 
-def derive_constants(runs: DataFrame, definitions: DataFrame, group: int = DEFINITIONS_PER_GROUP) -> DataFrame:
+def derive_constants(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Each run's answers plus the computed constants of its definition, in long form.
 
     (id, key, kind, value, computed): a constant replaces an answer with the same key;
     ``today`` is the run's reference date.
     """
-    return in_groups(runs, definitions, _constants, group)
-
-
-def _constants(runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    rows = distinct_definitions(definitions).where(F.col("constants").isNotNull()).select(*FLOW_KEY, "constants").collect()
-    r = run_answer_maps(runs)
-    slugs: set[str] = set()
-    for row in rows:
-        slugs |= referenced_fields(parse_rule(row["constants"]))
-    r, lookup, added = with_answer_columns(r, F.col("answer_map"), slugs)
-    frame = {"df": r}
-    computed = None
-    for d, row in enumerate(rows):
-        def store(key: str, tv, d=d):
-            frame["df"], stored = materialize(frame["df"], f"_c{d}_{len(added)}", tv)
-            added.extend(f"_c{d}_{len(added)}_{x}" for x in "ktnb")
-            added.append(f"_c{d}_{len(added)}")
-            return stored
-
-        comp = ConstantCompiler(parse_rule(row["constants"]) or [], lookup, F.col("reference_date"), store)
-        values = comp.all()
-        if not values:
-            continue
-        arr = F.array(*[F.struct(F.lit(k).alias("key"), tv.as_struct().alias("v")) for k, tv in values.items()])
-        match = (F.col("flow_id") == row["flow_id"]) & (F.col("flow_version") == row["flow_version"])
-        computed = F.when(match, arr) if computed is None else computed.when(match, arr)
-    r = frame["df"]
-    empty = F.array().cast("array<struct<key:string,v:struct<kind:string,text:string,num:double,truthy:boolean>>>")
-    r = r.withColumn("_consts", computed.otherwise(empty) if computed is not None else empty)
-    consts = r.select("id", F.explode("_consts").alias("c")).select(
-        "id", F.col("c.key").alias("key"), F.col("c.v.kind").alias("kind"), F.col("c.v.text").alias("value"),
-        F.lit(True).alias("computed"),
+    rules = distinct_definitions(definitions).select(*FLOW_KEY, constant_steps("constants").alias("rules"))
+    r = run_answer_maps(runs).select("id", *FLOW_KEY, "reference_date", "answer_map", answer_values(F.col("answer_map")).alias("values"))
+    r = r.join(rules, FLOW_KEY, "left")
+
+    def entry(key: Column, kind: Column, value: Column, computed: bool) -> Column:
+        return F.struct(key.alias("key"), kind.alias("kind"), value.alias("value"), F.lit(computed).alias("computed"))
+
+    results = F.coalesce(F.col("rules.results"), F.array().cast(RESULTS))
+    keys = F.transform(results, lambda c: c["key"])
+    answers = F.filter(F.map_entries("answer_map"), lambda a: ~F.array_contains(keys, a["key"]))
+    constants = once(
+        work_out(F.col("rules.steps"), F.col("values"), F.col("reference_date")),
+        lambda done: F.transform(results, lambda c: once(
+            F.get(done, c["step"]), lambda v: entry(c["key"], v["kind"], F.when(v["kind"] != "null", v["text"]), True)
+        )),
     )
-    answers = r.select("id", "_consts", F.explode("answer_map").alias("key", "value")).where(
-        ~F.exists("_consts", lambda c: c["key"] == F.col("key"))
-    ).select("id", "key", F.lit("str").alias("kind"), "value", F.lit(False).alias("computed"))
-    return answers.unionByName(consts)
-
-
+    return r.select("id", F.inline(F.concat(F.transform(answers, lambda a: entry(a["key"], F.lit("str"), a["value"], False)), constants)))

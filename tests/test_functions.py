@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from consentlake.functions.parse import flag, flag_or_null, parse_date_prefix, parse_instant
-from consentlake.functions.rules import ConstantCompiler, Typed, answers_lookup, compile_condition
+from consentlake.functions.rules import answer_values, condition_steps, constant_steps, holds, java_number_text, work_out
 from consentlake.functions.validation import is_valid
 from consentlake.operators.flows import java_double
 
@@ -107,12 +107,9 @@ CONDITIONS = [
 
 
 def test_conditions(spark):
-    df = spark.createDataFrame([(i, a) for i, (_, a, _) in enumerate(CONDITIONS)], "i int, m map<string,string>")
-    lookup = answers_lookup(F.col("m"))
-    expr = F.lit(None).cast("boolean")
-    for i, (cond, _, _) in enumerate(CONDITIONS):
-        expr = F.when(F.col("i") == i, compile_condition(cond, lookup)).otherwise(expr)
-    got = {r["i"]: r["ok"] for r in df.select("i", expr.alias("ok")).collect()}
+    rows = [(i, json.dumps(c), a) for i, (c, a, _) in enumerate(CONDITIONS)]
+    df = spark.createDataFrame(rows, "i int, c string, m map<string,string>")
+    got = {r["i"]: r["ok"] for r in df.select("i", holds(condition_steps("c"), answer_values(F.col("m"))).alias("ok")).collect()}
     wrong = [(CONDITIONS[i], got[i]) for i in range(len(CONDITIONS)) if got[i] is not CONDITIONS[i][2]]
     assert wrong == []
 
@@ -128,10 +125,11 @@ def test_constants(spark):
         {"key": "rem", "expr": {"type": "math", "op": "mod", "args": [{"type": "lit", "value": -7}, {"type": "lit", "value": 3}]}},
         {"key": "rnd", "expr": {"type": "math", "op": "round", "args": [{"type": "lit", "value": -2.5}]}},
     ]
-    df = spark.createDataFrame([({"birth": "2000-06-15", "income": "1200", "x": "a"}, "2018-06-14")], "m map<string,string>, today string")
-    comp = ConstantCompiler(constants, answers_lookup(F.col("m")), F.col("today"))
-    vals = comp.all()
-    row = df.select(*[tv.as_struct().alias(k) for k, tv in vals.items()]).first()
+    df = spark.createDataFrame(
+        [({"birth": "2000-06-15", "income": "1200", "x": "a"}, "2018-06-14", json.dumps(constants))], "m map<string,string>, today string, c string"
+    ).withColumn("rules", constant_steps("c"))
+    found = df.select("rules.results", work_out(F.col("rules.steps"), answer_values(F.col("m")), F.col("today")).alias("values")).first()
+    row = {r["key"]: found["values"][r["step"]] for r in found["results"]}
     assert (row["age"]["kind"], row["age"]["text"]) == ("num", "17")
     assert row["adult"]["text"] == "false"
     assert row["monthly"]["text"] == "100"
@@ -143,7 +141,4 @@ def test_constants(spark):
 
 
 def test_typed_literal_text():
-    from consentlake.functions.rules import java_number_text
-
     assert [java_number_text(x) for x in (1.0, 0.5, 1e-4, 12345678.9, -3.0)] == ["1", "0.5", "1.0E-4", "1.23456789E7", "-3"]
-    assert Typed  # the class is importable for callers building their own lookups

@@ -56,18 +56,17 @@ RED = {"op": "eq", "field": "color", "value": "red"}
 BLUE = {"op": "eq", "field": "color", "value": "blue"}
 
 
-@pytest.mark.parametrize("group", [1, 50])
-def test_routing_in_groups_of_definitions(spark, group):
+def test_routing(spark):
     flows = [
         _flow(spark, [("a", "b", BLUE), ("a", "x", RED), ("x", "y", None), ("y", "z", None)], flow="walk"),  # x, y and z are not declared
         _flow(spark, [("a", "b", RED), ("b", "a", None)], flow="circle"),
         _flow(spark, [("b", "a", RED)], flow="end"),
     ]
     runs, definitions = _tables(spark, *flows)
-    assert {r.flow_id: r.next_node for r in route_runs(runs, definitions, group).collect()} == {"walk": "x", "circle": "b", "end": None}
-    leaf = {r.flow_id: (r.leaf_node, r.cyclic) for r in route_runs_to_leaf(runs, definitions, group).collect()}
+    assert {r.flow_id: r.next_node for r in route_runs(runs, definitions).collect()} == {"walk": "x", "circle": "b", "end": None}
+    leaf = {r.flow_id: (r.leaf_node, r.cyclic) for r in route_runs_to_leaf(runs, definitions).collect()}
     assert leaf == {"walk": ("z", False), "circle": (None, True), "end": ("a", False)}
-    edges = {(r.flow_id, r["from"], r.to): r.holds for r in evaluate_edge_conditions(runs, definitions, group).collect()}
+    edges = {(r.flow_id, r["from"], r.to): r.holds for r in evaluate_edge_conditions(runs, definitions).collect()}
     assert len(edges) == 7 and not edges["walk", "a", "b"] and edges["end", "b", "a"]
 
 
