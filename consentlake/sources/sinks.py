@@ -34,21 +34,42 @@ def newest_version(spark: SparkSession, root: str, below: int = 1 << 62) -> str
     return None if best is None else os.path.join(root, f"v={best}")
 
 
-def publish_parquet(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to ``target`` atomically: stage, then rename once complete.
+def _staging(target: str) -> str:
+    folder, name = os.path.split(target.rstrip("/"))
+    return os.path.join(folder, f"_staging-{name}-{os.urandom(6).hex()}")
 
-    ``target`` must not exist yet; publishing never replaces data it did not write.
-    """
-    spark = df.sparkSession
+
+def _refuse_existing(spark: SparkSession, target: str) -> None:
     if path_exists(spark, target):
         raise FileExistsError(f"refusing to replace an existing table at {target}")
-    staging = os.path.join(os.path.dirname(target.rstrip("/")), f"_staging-{os.path.basename(target.rstrip('/'))}-{os.urandom(6).hex()}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+
+
+def _publish(spark: SparkSession, staging: str, target: str) -> str:
     fs, src = _fs_path(spark, staging)
     _, dst = _fs_path(spark, target)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {target}")
     return target
+
+
+def publish_parquet(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to ``target`` atomically: stage, then rename once complete.
+
+    ``target`` must not exist yet; publishing never replaces data it did not write.
+    """
+    _refuse_existing(df.sparkSession, target)
+    staging = _staging(target)
+    df.write.mode("errorifexists").parquet(staging, partitionBy=partition_by)
+    return _publish(df.sparkSession, staging, target)
+
+
+def publish_tables(tables: dict[str, DataFrame], target: str) -> str:
+    """Write several tables as Parquet folders under ``target``, which appears once all are complete; it must not exist yet."""
+    spark = next(iter(tables.values())).sparkSession
+    _refuse_existing(spark, target)
+    staging = _staging(target)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    fs, marker = _fs_path(spark, f"{staging}/_SUCCESS")
+    fs.create(marker).close()
+    return _publish(spark, staging, target)
