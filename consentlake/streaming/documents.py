@@ -28,12 +28,12 @@ def sync_received_documents(spark: SparkSession, documents: DataFrame, source: s
     opened = os.path.join(out_dir, "documents")
     if not path_exists(spark, opened):
         publish_parquet(open_received_documents(documents, unwrap), opened)
-    follow_newest(status_events(read_stream(spark, source, "field_changes", max_files)), out_dir, checkpoint)
+    follow_newest(read_stream(spark, source, "field_changes", max_files), status_events, out_dir, checkpoint)
 
 
 def received_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The opened documents with their status as of the last batch."""
     documents = spark.read.parquet(os.path.join(out_dir, "documents"))
-    changed = newest_slots(spark, out_dir).where("seq IS NOT NULL").select(F.col("owner").alias("id"), F.col("value").alias("new_status"))
+    changed = newest_slots(spark, out_dir).select(F.col("owner").alias("id"), F.col("value").alias("new_status"))
     joined = documents.join(changed, "id", "left").withColumn("status", F.coalesce("new_status", "status"))
     return joined.select(*documents.columns)

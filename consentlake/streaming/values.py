@@ -1,24 +1,21 @@
-"""Current values kept up to date from the change feed, plain or encrypted, in Spark's state store.
+"""Current values kept up to date from the change feed, plain or encrypted.
 
-Each event is read, and decrypted, once. Two keyed states decide what it changes:
+Each event is read, and decrypted, once. The first arrival of each event is recorded under ``changes`` with the owner and slot
+(a person and a slug, say) that it changes. A later row with the same id is a replay. If the first arrival lands after its
+replay, ``displaced`` takes the replay back, and an older event of that slot may count again.
 
-* by event id, the first arrival: a later row with the same id is a replay. If the first arrival lands
-  after its replay, the replay is taken back.
-* by owner and slot (a person and a slug, say), the events in force: the newest gives the value. The older ones are kept, as one of
-  them counts again if the newest is taken back.
-
-So a batch costs what its own events cost, and the order and size of batches never change the result.
-What a batch changes is recorded under ``changes``; :func:`compact_values` merges these into ``base/v=<n>``.
+So a batch costs what its own events cost, and the order and size of batches never change the result. The newest event of a
+slot gives its value; deletes are events too, so nothing restores what they removed. :func:`compact_values` merges the events
+into ``base/v=<n>``, one row per slot, and readers add those that came since.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from consentlake.functions.parse import change_person
 from consentlake.operators import changes as ch
@@ -26,58 +23,15 @@ from consentlake.operators.protect import decrypt_wrappers
 from consentlake.sources.sinks import newest_version, path_exists, publish_parquet
 from consentlake.sources.tables import LISTING_POS_TYPE
 from consentlake.streaming.feed import DEFAULT_MAX_FILES, read_stream
-from consentlake.streaming.state import FirstArrivals, newest_per_key, record_changes, recorded_changes
+from consentlake.streaming.state import displaced_events, is_displaced, record_events, recorded, standing_events
 
 # Slots of a person: deleted connections, values without a slug, and "s" with the slug for all others.
 CUT, NO_SLUG = "cut", "none"
-_EVENT = "owner string, slot string, seq bigint, event string, value string, value_url string"
-_STEP = _EVENT + ", back boolean"
-_CHANGE = _EVENT + ", error string, kind string"
-_STORED = _CHANGE + ", batch_id bigint"
+_EVENT = "key string, owner string, slot string, seq bigint, event string, value string, value_url string"
+_CHANGE = _EVENT + ", error string"
 _SNAPSHOT = f"person_id string, slug string, event string, seq bigint, ord {LISTING_POS_TYPE}, value string, value_url string"
 
 
-class NewestEvents(StatefulProcessor):
-    """Keeps the events of one slot of its owner and gives the newest whenever it changes.
-
-    Rows with an ``error`` are given as dead letters and change nothing. A dead letter that is taken back gives a row of kind ``revived``.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", "seq bigint")
-        self.events = handle.getMapState("events", "seq bigint", "event string, value string, value_url string")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        owner, slot = key
-        before = newest = self.newest.get()[0] if self.newest.exists() else None
-        gone = False
-        for r in rows:
-            if r.error is not None:
-                yield Row(owner=owner, slot=slot, seq=r.seq, event=r.event, value=r.value, value_url=r.value_url, error=r.error, kind="dead_letter")
-            elif not r.back:
-                self.events.updateValue((r.seq,), (r.event, r.value, r.value_url))
-                newest = r.seq if newest is None else max(newest, r.seq)
-            elif self.events.containsKey((r.seq,)):
-                self.events.removeKey((r.seq,))
-                gone = True
-            else:
-                yield Row(owner=owner, slot=slot, seq=r.seq, event=None, value=None, value_url=None, error=None, kind="revived")
-        if gone:
-            newest = max((seq for (seq,) in self.events.keys()), default=None)
-        if newest == before:
-            return
-        if newest is None:
-            self.newest.clear()
-            event = value = url = None
-        else:
-            self.newest.update((newest,))
-            event, value, url = self.events.getValue((newest,))
-        yield Row(owner=owner, slot=slot, seq=newest, event=event, value=value, value_url=url, error=None, kind="value")
-
-    def close(self) -> None:
-        pass
-
-
 def value_events(changes: DataFrame) -> DataFrame:
     """Every feed row with the slot it changes, null for rows that change no value."""
     person, event = change_person(), F.col("event")
@@ -94,34 +48,40 @@ def opened(steps: DataFrame, unwrap) -> DataFrame:
     return plain.select(*[c for c in steps.columns if c != "value"], F.when(failed.isNull(), F.col("plaintext")).otherwise(F.col("value")).alias("value"), failed.alias("error"))
 
 
-def follow_newest(events: DataFrame, out_dir: str, checkpoint: str, unwrap=None) -> None:
-    """Consume the backlog of a stream of ``events`` and record the newest of each slot under ``out_dir``.
+def follow_newest(feed: DataFrame, events: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str, unwrap=None) -> None:
+    """Consume the backlog of the stream ``feed`` and record under ``out_dir`` the events that change a slot.
 
-    ``events`` has the event ``key``, the ``owner`` and ``slot`` that it changes (no slot: nothing), ``seq``, ``event``, ``value`` and ``value_url``.
+    ``events`` gives for feed rows the event ``key``, the ``owner`` and ``slot`` that it changes (no slot: nothing), ``seq``, ``event``, ``value`` and ``value_url``.
 
     With ``unwrap``, a pandas UDF from :func:`consentlake.functions.crypto.unwrap_key_udf`, values are decrypted after
     replays are gone. Updates that can't be decrypted become dead letters after one attempt, their value still encrypted.
     """
-    steps = events.groupBy("key").transformWithState(FirstArrivals("event", "value", "value_url"), _STEP, "Append", "None")
-    steps = steps.withColumn("error", F.lit(None).cast("string")) if unwrap is None else opened(steps, unwrap)
-    found = steps.groupBy("owner", "slot").transformWithState(NewestEvents(), _CHANGE, "Append", "None")
 
-    record_changes(found, out_dir, checkpoint)
+    def changes(kept: DataFrame) -> DataFrame:
+        found = events(kept).where("slot IS NOT NULL")
+        return found.withColumn("error", F.lit(None).cast("string")) if unwrap is None else opened(found, unwrap)
+
+    record_events(feed, changes, out_dir, checkpoint)
 
 
 def newest_slots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last recorded state of every slot: the compacted base and the changes since."""
+    """The newest event of every slot: of the compacted base and the events since."""
     base = newest_version(spark, os.path.join(out_dir, "base"))
-    upto = -1 if base is None else int(base.rsplit("=", 1)[1])
-    rows = recorded_changes(spark, out_dir, _CHANGE).where((F.col("kind") == "value") & (F.col("batch_id") > upto))
+    rows = standing_events(spark, out_dir, _CHANGE).where("error IS NULL")
     if base is not None:
-        rows = rows.unionByName(spark.read.schema(_STORED).parquet(base))
-    return newest_per_key(rows, "owner", "slot")
+        merged, late = F.col("batch_id") <= int(base.rsplit("=", 1)[1]), displaced_events(spark, out_dir)
+        kept = spark.read.schema(_EVENT).parquet(base)
+        # where the newest event of a slot was taken back since, the older ones decide again
+        reopened = kept.join(late, is_displaced(), "left_semi").select("owner", "slot").distinct()
+        older = rows.where(merged).join(reopened, ["owner", "slot"], "left_semi")
+        rows = rows.where(~merged).unionByName(older).drop("error", "batch_id").unionByName(kept.join(late, is_displaced(), "left_anti"))
+    newest = F.max_by(F.struct("key", "seq", "event", "value", "value_url"), "seq")
+    return rows.groupBy("owner", "slot").agg(newest.alias("r")).select("r.key", "owner", "slot", "r.seq", "r.event", "r.value", "r.value_url")
 
 
 def compact_values(spark: SparkSession, out_dir: str) -> None:
-    """Merge all recorded changes into a new base, so that readers need only the changes after it. Run it now and then, between runs of the stream."""
-    last = recorded_changes(spark, out_dir, _CHANGE).agg(F.max("batch_id")).first()[0]
+    """Merge all recorded events into a new base, so that readers need only those after it. Run it now and then, between runs of the stream."""
+    last = recorded(spark, out_dir, "changes", _CHANGE).agg(F.max("batch_id")).first()[0]
     if last is not None:
         target = os.path.join(out_dir, "base", f"v={last}")
         if not path_exists(spark, os.path.join(target, "_SUCCESS")):
@@ -134,7 +94,7 @@ def _slug() -> Column:
 
 def stored_values(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current values per person and slug as of the last batch, over those of the snapshot if there is one."""
-    rows = newest_slots(spark, out_dir).where("seq IS NOT NULL").select(F.col("owner").alias("person_id"), _slug(), "event", "seq", "value", "value_url")
+    rows = newest_slots(spark, out_dir).select(F.col("owner").alias("person_id"), _slug(), "event", "seq", "value", "value_url")
     snapshot = os.path.join(out_dir, "snapshot")
     if path_exists(spark, snapshot):
         rows = rows.unionByName(spark.read.schema(_SNAPSHOT).parquet(snapshot), allowMissingColumns=True)
@@ -146,9 +106,8 @@ def stored_values(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stored_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
     """Updates that couldn't be decrypted: ``seq``, ``person_id``, ``slug``, the encrypted ``value``, ``error`` and ``attempts``."""
-    rows = recorded_changes(spark, out_dir, _CHANGE)
-    dead, revived = rows.where("kind = 'dead_letter'"), rows.where("kind = 'revived'").select("seq")
-    return dead.join(revived, "seq", "left_anti").select("seq", F.col("owner").alias("person_id"), _slug(), "value", "value_url", "error", F.lit(1).alias("attempts"))
+    dead = standing_events(spark, out_dir, _CHANGE).where("error IS NOT NULL")
+    return dead.select("seq", F.col("owner").alias("person_id"), _slug(), "value", "value_url", "error", F.lit(1).alias("attempts"))
 
 
 def maintain_current_values(spark: SparkSession, source: str, snapshot: DataFrame, out_dir: str, checkpoint: str, max_files: int = DEFAULT_MAX_FILES) -> None:
@@ -156,9 +115,9 @@ def maintain_current_values(spark: SparkSession, source: str, snapshot: DataFram
     stored = os.path.join(out_dir, "snapshot")
     if not path_exists(spark, stored):
         publish_parquet(ch.snapshot_rows(snapshot).select("person_id", "slug", "event", "seq", "ord", "value", "value_url"), stored)
-    follow_newest(value_events(read_stream(spark, source, "field_changes", max_files)), out_dir, checkpoint)
+    follow_newest(read_stream(spark, source, "field_changes", max_files), value_events, out_dir, checkpoint)
 
 
 def sync_encrypted_feed(spark: SparkSession, source: str, unwrap, out_dir: str, checkpoint: str, max_files: int = DEFAULT_MAX_FILES) -> None:
     """Keep current values up to date from the encrypted change feed, whose ``value`` holds each wrapper as JSON text."""
-    follow_newest(value_events(read_stream(spark, source, "field_changes", max_files)), out_dir, checkpoint, unwrap)
+    follow_newest(read_stream(spark, source, "field_changes", max_files), value_events, out_dir, checkpoint, unwrap)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from consentlake.functions.crypto import unwrap_key_udf
 from consentlake.operators.protect import encrypt_column
-from consentlake.sources.tables import SCHEMAS
+from consentlake.sources.tables import SCHEMAS, with_listing_pos
 from consentlake.streaming import values as vs
 
 U, D, C = "field_updated", "field_deleted", "connection_deleted"
@@ -57,3 +57,20 @@ def test_order_and_restarts_change_nothing(spark, keys, encrypted, order):
     assert [(r.seq, r.person_id, r.slug, r.value, r.error, r.attempts) for r in dead] == [(8, "p", "phone", ciphertext[8], "auth_failed", 1)]
     vs.compact_values(spark, out)
     assert current() == EXPECTED
+
+
+def test_a_compacted_value_gives_way_when_it_was_a_replay(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, checkpoint = (os.path.join(root, name) for name in ("landing", "out", "checkpoint"))
+    snapshot = with_listing_pos(spark.createDataFrame([], SCHEMAS["connections"] + ", pos bigint"), "pos")
+    columns = [f.split(" ", 1) for f in SCHEMAS["field_changes"].split(", ")]
+    found = []
+    for batch in ([(5, "b", U, "p", "email", "older"), (7, "a", U, "p", "email", "replay")], [(2, "a", U, "q", "phone", "first")]):  # made up
+        rows = spark.createDataFrame(batch, "seq long, id string, event string, person_id string, slug string, value string")
+        rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in columns]).coalesce(1).write.mode("append").parquet(landing)
+        vs.maintain_current_values(spark, landing, snapshot, out, checkpoint)
+        found.append({(r.person_id, r.slug, r.value, r.seq) for r in vs.stored_values(spark, out).collect()})
+        vs.compact_values(spark, out)
+    assert found == [{("p", "email", "replay", 7)}, {("p", "email", "older", 5), ("q", "phone", "first", 2)}]
+    # an event passes through one keyed state, not through a second one for each person and slug
+    assert os.listdir(os.path.join(checkpoint, "state")) == ["0"]
