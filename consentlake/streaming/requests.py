@@ -1,53 +1,25 @@
 """Outcomes of connection requests and login challenges, followed as two streams: what was sent and what came back.
 
-Requests and outcomes meet in keyed state, whichever lands first. A challenge that isn't answered in time
-gets no event, so its state follows from the time at which the table is read.
+Both are recorded as they land and meet when the table is read, so either may land first. A challenge that isn't answered
+in time gets no event, so its state follows from the time of reading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from consentlake.operators import changes as ch
-from consentlake.streaming.state import FirstArrivals, newest_per_key, record_changes, recorded_changes
+from consentlake.streaming.state import record_batch, record_events, recorded, run_batches, standing_events
 
 CONNECTION, CHALLENGE = "connection", "challenge"
 CHALLENGE_SECONDS = 600
 
-_OUTCOME = "owner string, slot string, seq bigint, outcome string, at timestamp, back boolean"
-_PAIRED = "request string, request_id string, sent_at timestamp, answered_at timestamp, outcome string, kind string"
-
-
-class Pairs(StatefulProcessor):
-    """Keeps when a request was sent and the outcomes that came for it; gives both once the request is known, and again when they change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sent = handle.getValueState("sent", "at timestamp")
-        self.outcomes = handle.getMapState("outcomes", "seq bigint", "outcome string, at timestamp")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        sent = self.sent.get()[0] if self.sent.exists() else None
-        for r in rows:
-            if r.seq is None:
-                sent = r.at if sent is None else min(sent, r.at)
-            elif not r.back:
-                self.outcomes.updateValue((r.seq,), (r.outcome, r.at))
-            elif self.outcomes.containsKey((r.seq,)):
-                self.outcomes.removeKey((r.seq,))
-        if sent is None:
-            return
-        self.sent.update((sent,))
-        first = min((seq for (seq,) in self.outcomes.keys()), default=None)
-        outcome, at = (None, None) if first is None else self.outcomes.getValue((first,))
-        yield Row(request=key[0], request_id=key[1], sent_at=sent, answered_at=at, outcome=outcome, kind="pair")
-
-    def close(self) -> None:
-        pass
+_OUTCOME = "key string, owner string, slot string, seq bigint, outcome string, at timestamp"
+_SENT = "request string, request_id string, sent_at timestamp"
 
 
 def outcome_events(changes: DataFrame) -> DataFrame:
@@ -66,10 +38,16 @@ def follow_requests(sent: DataFrame, feed: DataFrame, out_dir: str, checkpoint:
 
     ``request`` is 'connection' or 'challenge'. Of several outcomes the first by ``seq`` counts, replays apart; of several rows for one request the earliest.
     """
-    outcomes = outcome_events(feed).groupBy("key").transformWithState(FirstArrivals("outcome", "at"), _OUTCOME, "Append", "None")
-    asked = sent.select(F.col("request").alias("owner"), F.col("request_id").alias("slot"), F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("outcome"), F.col("sent_at").alias("at"), F.lit(False).alias("back"))
-    pairs = outcomes.unionByName(asked).groupBy("owner", "slot").transformWithState(Pairs(), _PAIRED, "Append", "None")
-    record_changes(pairs, out_dir, checkpoint)
+    record_events(feed, lambda kept: outcome_events(kept).where("slot IS NOT NULL"), out_dir, os.path.join(checkpoint, "feed"))
+    run_batches(sent.select("request", "request_id", "sent_at"), lambda rows, n: record_batch({"sent": rows}, out_dir, n), os.path.join(checkpoint, "sent"))
+
+
+def request_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(request, request_id, sent_at, answered_at, outcome) of every request sent, the last two null where no outcome came."""
+    asked = recorded(spark, out_dir, "sent", _SENT).select("request", "request_id", "sent_at")
+    came = standing_events(spark, out_dir, _OUTCOME).select(F.col("owner").alias("request"), F.col("slot").alias("request_id"), F.struct("seq", "at", "outcome").alias("came"))
+    pairs = asked.unionByName(came, allowMissingColumns=True).groupBy("request", "request_id").agg(F.min("sent_at").alias("sent_at"), F.min_by("came", "came.seq").alias("first"))
+    return pairs.where("sent_at IS NOT NULL").select("request", "request_id", "sent_at", F.col("first.at").alias("answered_at"), "first.outcome")
 
 
 def request_states(spark: SparkSession, out_dir: str, as_of: datetime | Column | None = None) -> DataFrame:
@@ -82,5 +60,4 @@ def request_states(spark: SparkSession, out_dir: str, as_of: datetime | Column |
     challenge = F.col("request") == CHALLENGE
     answered = F.col("answered_at").isNotNull() & (~challenge | (F.col("answered_at") <= ends))
     state = F.when(answered, "answered").when(challenge & (ends < now), "expired").otherwise("open")
-    pairs = newest_per_key(recorded_changes(spark, out_dir, _PAIRED), "request", "request_id")
-    return pairs.select("request", "request_id", state.alias("state"), F.when(answered, F.col("outcome")).alias("outcome"))
+    return request_pairs(spark, out_dir).select("request", "request_id", state.alias("state"), F.when(answered, F.col("outcome")).alias("outcome"))
